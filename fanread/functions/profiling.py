@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
     """Estimated number of distinct non-NULL values per column, in one pass.
 
     Uses HyperLogLog++ sketches (``approx_count_distinct``) merged across
