@@ -81,7 +81,7 @@ class Dialect:
                     "NaN and infinite keys cannot be written as literals; "
                     "read through a connection factory, which binds them"
                 )
-            return repr(value) if "e" in repr(value) or "." in repr(value) else repr(value) + ".0"
+            return repr(value)
         if isinstance(value, decimal.Decimal):
             if not value.is_finite():
                 raise ValueError("non-finite decimal key")
@@ -141,10 +141,6 @@ class Dialect:
     def needs_exact_string_guard(self, tuples: Sequence[tuple]) -> bool:
         return False
 
-    def discovery_key_expr(self, expr: str, is_string: bool) -> str:
-        """Expression whose DISTINCT values are exactly the distinct key values."""
-        return expr
-
 
 class DuckDBDialect(Dialect):
     name = "duckdb"
@@ -187,7 +183,7 @@ class DerbyDialect(Dialect):
 
     def equals_literal(self, expr: str, value: Any) -> str:
         if isinstance(value, str):
-            return f"({expr} = {self.literal(value)} AND LENGTH({expr}) = {len(value)})"
+            return f"{expr} = {self.literal(value)} AND LENGTH({expr}) = {len(value)}"
         return super().equals_literal(expr, value)
 
     def needs_exact_string_guard(self, tuples: Sequence[tuple]) -> bool:
