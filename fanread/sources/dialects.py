@@ -141,6 +141,10 @@ class Dialect:
     def needs_exact_string_guard(self, tuples: Sequence[tuple]) -> bool:
         return False
 
+    def exact_group_by(self, key_exprs: Sequence[str]) -> list[str]:
+        """GROUP BY terms that keep every distinct key value in its own group."""
+        return list(key_exprs)
+
 
 class DuckDBDialect(Dialect):
     name = "duckdb"
@@ -189,6 +193,10 @@ class DerbyDialect(Dialect):
     def needs_exact_string_guard(self, tuples: Sequence[tuple]) -> bool:
         return any(isinstance(v, str) for t in tuples for v in t)
 
+    def exact_group_by(self, key_exprs: Sequence[str]) -> list[str]:
+        # Grouping by the length too only splits groups that blank padding merged.
+        return list(key_exprs) + [f"LENGTH({k})" for k in key_exprs]
+
 
 def dialect_for_url(url: str) -> Dialect:
     lowered = url.lower()

@@ -104,8 +104,11 @@ def read_partitioned(
     if split is not None:
         split_sql = f", {split[0]} AS {quote('fr_split')}"
     if per_key:
-        group = ", ".join(spec.keys)
+        group = ", ".join(dialect.exact_group_by(spec.keys))
         inner = f"SELECT {keys_sql}, {spec.select_list} FROM {spec.source}{where} GROUP BY {group}"
+    elif spec.select is None:
+        # Some databases reject "*, expr"; qualify the star through an alias.
+        inner = f"SELECT fr_src.*, {keys_sql}{split_sql} FROM (SELECT * FROM {spec.source}{where}) fr_src"
     else:
         inner = f"SELECT {spec.select_list}, {keys_sql}{split_sql} FROM {spec.source}{where}"
     table = f"({prefix}{inner}) fanread_q"
