@@ -21,6 +21,7 @@ from .operators.read import (
     redistribute_rows,
 )
 from .operators.builder import PartitionedRead
+from .operators.hot_keys import read_splitting_hot_keys
 from .plans.spec import ReadSpec
 from .sources.connections import (
     ConnectionChoice,
@@ -54,6 +55,7 @@ __all__ = [
     "read_keys",
     "read_partitioned",
     "read_query",
+    "read_splitting_hot_keys",
     "redistribute_rows",
     "sqlite_file",
 ]

@@ -17,7 +17,7 @@ def fetch_each(
     sql: str,
     param_columns: Sequence[str],
     *,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     carry: Sequence[str] = (),
     num_tasks: int | None = None,
 ) -> DataFrame:
@@ -33,6 +33,9 @@ def fetch_each(
         raise ValueError("a parameter-driven fetch needs a ConnectionFactory, which binds values")
     if sql is None or not sql.strip():
         raise ValueError("invalid fetch: statement is empty")
+    from .read import parse_schema
+
+    declared = parse_schema(params.sparkSession, schema)
     return dbapi_reader.fetch_each(
-        params, connection, sql, param_columns, schema, carry=carry, num_tasks=num_tasks
+        params, connection, sql, param_columns, declared, carry=carry, num_tasks=num_tasks
     )

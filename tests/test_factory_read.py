@@ -169,3 +169,12 @@ def test_invalid_reads_raise_before_any_query(spark, db):
         read_partitioned(spark, None, "partitions", "group_a")
     with pytest.raises(ValueError, match="partition key"):
         read_partitioned(spark, db, "partitions", [])
+
+
+def test_hot_keys_are_split_and_no_row_changes(spark, db):
+    from fanread import read_splitting_hot_keys
+
+    df = read_splitting_hot_keys(spark, db, "skewed", "k", "id", parts=4, min_share=0.5, set_size=3)
+    same_multiset(df, plain(spark, db, "skewed"))
+    hot_parts = df.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+    assert hot_parts == 4
