@@ -33,14 +33,15 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def heavy_keys(counts: DataFrame, keys: Sequence[str], min_share: float = 0.05) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their ``share_estimate``.
 
-    ``counts`` has one row per key with ``n_rows``. The total is a global
-    sum over the per-key counts: a one-row frame, broadcast to every task
-    (its size is fixed at one row), so the result is exact whenever the
-    counts are.
+    ``counts`` has one row per key with ``n_rows``. The total is one global
+    sum (a single number brought to the driver), so the result is exact
+    whenever the counts are. At most ``1 / min_share`` keys can qualify.
     """
-    total = counts.agg(F.sum("n_rows").alias("_total"))
-    shares = counts.join(F.broadcast(total), how="cross").select(*keys, (F.col("n_rows") / F.col("_total")).alias("share_estimate"))
-    return shares.where(F.col("share_estimate") >= F.lit(min_share))
+    total = counts.agg(F.sum("n_rows").alias("t")).first()["t"] or 0
+    if total == 0:
+        return counts.select(*keys, F.lit(0.0).alias("share_estimate")).limit(0)
+    share = F.col("n_rows") / F.lit(float(total))
+    return counts.select(*keys, share.alias("share_estimate")).where(share >= F.lit(min_share))
 
 
 def top_keys(counts: DataFrame, key: str, n: int = 20) -> DataFrame:

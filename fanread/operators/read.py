@@ -44,16 +44,18 @@ def discover_keys(
     where: str | None = None,
     prefix_sql: str | None = None,
     key_names: Sequence[str] | None = None,
+    split: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Distinct key tuples of ``source`` after the filter, computed by the database.
 
     NULL forms its own key, and text compares exactly. The select list of a
-    read plays no part in discovery.
+    read plays no part in discovery. ``split=(int_expr, m)`` runs discovery
+    as ``m`` parallel statements on a connection factory.
     """
     spec = validate_all(_spec(source, keys, 1, None, where, prefix_sql, key_names), connection)
     if isinstance(connection, JdbcSettings):
         return jdbc_reader.discover_keys(spark, connection, spec)
-    return dbapi_reader.discover_keys(spark, connection, spec)
+    return dbapi_reader.discover_keys(spark, connection, spec, split=split)
 
 
 def batch_keys(keys: DataFrame, set_size: int, names: Sequence[str] | None = None) -> DataFrame:
@@ -112,6 +114,7 @@ def read_partitioned(
     one_task_per_batch: bool = False,
     per_key: bool = False,
     key_frame: DataFrame | None = None,
+    discovery_split: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Read ``source`` with one statement per batch of distinct key tuples.
 
@@ -136,6 +139,8 @@ def read_partitioned(
                   keys, keys leading the output), whatever the batch size.
     key_frame:    take the key tuples from this DataFrame (by position)
                   instead of discovering them.
+    discovery_split: ``(integer expr, m)``: discover keys with ``m`` parallel
+                  statements instead of one (connection factories only).
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
@@ -148,7 +153,7 @@ def read_partitioned(
         if key_frame is not None:
             found = key_frame.toDF(*spec.names).distinct()
         else:
-            found = dbapi_reader.discover_keys(spark, connection, spec)
+            found = dbapi_reader.discover_keys(spark, connection, spec, split=discovery_split)
         batches = assign_batches(found, spec.names, spec.set_size)
         out_schema = declared or dbapi_reader.output_schema(connection, spec, per_key=per_key)
         df = dbapi_reader.fetch_batches(

@@ -44,25 +44,47 @@ def discover_keys(
     factory: ConnectionFactory,
     spec: ReadSpec,
     key_schema: StructType | None = None,
+    split: tuple[str, int] | None = None,
 ) -> DataFrame:
-    """Distinct key tuples of the filtered source, computed by the database in one task."""
+    """Distinct key tuples of the filtered source, computed by the database.
+
+    By default one statement in one task. With ``split=(int_expr, m)`` the
+    discovery runs as ``m`` statements in ``m`` tasks, each over the rows
+    whose ``MOD(int_expr, m)`` is its part, and Spark merges their distinct
+    keys (partial de-duplication before the shuffle).
+    """
     quote = factory.dialect.quote
     if key_schema is None:
         key_schema = probe_schema(factory, key_probe_sql(spec, quote))
-    sql = discovery_sql(spec, quote)
     target = spark_to_arrow(key_schema)
     connect = factory.connect
+    dialect = factory.dialect
+    parts = split[1] if split else 1
+
+    def statement(part: int) -> str:
+        if split is None:
+            return discovery_sql(spec, quote)
+        cond = f"{dialect.mod(split[0], parts)} = {part}"
+        if part == 0:
+            cond = f"({cond} OR ({split[0]}) IS NULL)"
+        where = cond if spec.where is None else f"({spec.where}) AND {cond}"
+        return discovery_sql(spec.with_(where=where), quote)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            pass
-        conn = connect()
+        part_ids = []
+        for b in batches:
+            part_ids.extend(b.column(0).to_pylist())
+        conn = None
         try:
-            yield from execute_arrow(conn, sql, [], target)
+            for part in part_ids:
+                conn = conn or connect()
+                yield from execute_arrow(conn, statement(int(part)), [], target)
         finally:
-            conn.close()
+            if conn is not None:
+                conn.close()
 
-    return _one_task(spark).mapInArrow(run, key_schema)
+    found = spark.range(0, parts, 1, parts).mapInArrow(run, key_schema)
+    return found.distinct() if parts > 1 else found
 
 
 def run_query(
@@ -237,8 +259,9 @@ def fetch_each(
     full_target = spark_to_arrow(full_schema)
     cols = list(carry) + [c for c in param_columns]
     frame = params.select(*[F.col(c).alias(f"_fr_{i}") for i, c in enumerate(cols)])
-    if num_tasks:
-        frame = frame.repartition(num_tasks)
+    # Spread parameter rows round-robin so that requests for hot keys do not
+    # pile up in the task that happened to read them.
+    frame = frame.repartition(num_tasks or 2 * spark.sparkContext.defaultParallelism)
     connect = factory.connect
     n_carry = len(carry)
     n_params = len(param_columns)

@@ -178,3 +178,11 @@ def test_hot_keys_are_split_and_no_row_changes(spark, db):
     same_multiset(df, plain(spark, db, "skewed"))
     hot_parts = df.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert hot_parts == 4
+
+
+def test_split_discovery_finds_the_same_keys(spark, db):
+    one = discover_keys(spark, db, "null_keys", ["k1", "k2"])
+    many = discover_keys(spark, db, "null_keys", ["k1", "k2"], split=("id", 3))
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    df = read_partitioned(spark, db, "partitions", "group_a", discovery_split=("id", 4), batch_column="b")
+    assert df.count() == 20 and df.select("b").distinct().count() == 4
