@@ -28,23 +28,26 @@ def key_order(names: Sequence[str]) -> list[Column]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage where the session allows it.
+    """Compute ``df`` exactly once and cut its lineage where the session allows it.
 
-    With ``spark.checkpoint.dir`` set (the shared folder of a cluster), the
-    rows are checkpointed there; otherwise they are persisted to memory and
+    The rows are persisted first, so that the checkpoint write reuses them
+    instead of computing them again. With ``spark.checkpoint.dir`` set (the
+    shared folder of a cluster) they are then checkpointed there and the
+    persisted copy is released; otherwise they stay persisted to memory and
     disk, which spares recomputation but keeps the lineage.
     """
     spark = df.sparkSession
-    ckpt = None
     try:
         ckpt = spark.sparkContext.getCheckpointDir()
     except Exception:
         ckpt = None
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
     if ckpt:
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+        out = held.checkpoint(eager=True)
+        held.unpersist()
+        return out
+    held.count()
+    return held
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,10 @@ class Batches:
 
 def number_keys(keys: DataFrame, names: Sequence[str], index_column: str = "key_index"):
     """Dense 0-based rank of each distinct key tuple in key order; returns (frame, K)."""
-    ordered = materialize(keys.select(*names).orderBy(*key_order(names)))
+    # Materialize the keys before sorting: the range sort samples its input
+    # in a job of its own, and the source should be asked for its keys once.
+    found = materialize(keys.select(*names))
+    ordered = materialize(found.orderBy(*key_order(names)))
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_fr_part"),

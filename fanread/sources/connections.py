@@ -59,30 +59,34 @@ class DuckDBFile:
 
     Within one Python worker the database instance is opened once and each
     call returns a fresh cursor on it, so tasks that reuse a worker skip the
-    open cost. Many worker processes may read the same file at once.
+    open cost. Many worker processes may read the same file at once;
+    ``threads`` bounds the database's own threads in each of them, since
+    Spark already runs one task per core.
     """
 
-    _instances: dict[str, Any] = {}
+    _instances: dict[tuple, Any] = {}
     _lock = threading.Lock()
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, threads: int | None = None):
         self.path = str(path)
+        self.threads = threads
 
     def __call__(self):
         import duckdb
 
         with DuckDBFile._lock:
-            db = DuckDBFile._instances.get(self.path)
+            db = DuckDBFile._instances.get((self.path, self.threads))
             if db is None:
-                db = duckdb.connect(self.path, read_only=True)
-                DuckDBFile._instances[self.path] = db
+                config = {"threads": self.threads} if self.threads else {}
+                db = duckdb.connect(self.path, read_only=True, config=config)
+                DuckDBFile._instances[(self.path, self.threads)] = db
         return db.cursor()
 
     def __eq__(self, other):
-        return isinstance(other, DuckDBFile) and other.path == self.path
+        return isinstance(other, DuckDBFile) and (other.path, other.threads) == (self.path, self.threads)
 
     def __hash__(self):
-        return hash(("duckdb", self.path))
+        return hash(("duckdb", self.path, self.threads))
 
     def __repr__(self):
         return f"DuckDBFile({self.path!r})"
@@ -103,8 +107,8 @@ class SQLiteFile:
         return f"SQLiteFile({self.path!r})"
 
 
-def duckdb_file(path: str) -> ConnectionFactory:
-    return ConnectionFactory(DuckDBFile(path), DuckDBDialect())
+def duckdb_file(path: str, threads: int | None = None) -> ConnectionFactory:
+    return ConnectionFactory(DuckDBFile(path, threads), DuckDBDialect())
 
 
 def sqlite_file(path: str) -> ConnectionFactory:

@@ -26,3 +26,25 @@ def test_huge_batch_size_gives_one_batch(spark):
     frame = spark.createDataFrame([(i,) for i in range(50)], "k INT")
     b = assign_batches(frame, ["k"], 2**63 - 1)
     assert {r.batch_id for r in b.frame.collect()} == {0}
+
+
+def test_keys_are_computed_once(spark, tmp_path):
+    import os
+    import time
+
+    import pyarrow as pa
+
+    marks = str(tmp_path)
+
+    def discover(batches):
+        for _ in batches:
+            pass
+        open(os.path.join(marks, str(time.time_ns())), "w").close()
+        yield pa.RecordBatch.from_pydict({"k": [f"k{i}" for i in range(500)]})
+
+    keys = spark.range(0, 1, 1, 1).mapInArrow(discover, "k string")
+    b = assign_batches(keys, ["k"], 7)
+    b.frame.write.format("noop").mode("overwrite").save()
+    b.frame.write.format("noop").mode("overwrite").save()
+    assert len(os.listdir(marks)) == 1
+    assert (b.n_keys, b.n_batches) == (500, 72)
