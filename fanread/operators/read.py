@@ -221,27 +221,7 @@ def read_query(
     declared = parse_schema(spark, schema)
     if isinstance(connection, JdbcSettings):
         return jdbc_reader.read_query(spark, connection, sql, schema=declared, split=split)
-    if split is None:
-        return dbapi_reader.run_query(spark, connection, sql, schema=declared)
-    expr, parts = split
-    dialect = connection.dialect
-    frames = []
-    out_schema = declared or dbapi_reader.probe_schema(
-        connection, f"SELECT * FROM ({sql}) fanread_probe WHERE 1 = 0"
-    )
-    for i in range(parts):
-        cond = f"{dialect.mod(expr, parts)} = {i}"
-        if i == 0:
-            cond = f"({cond} OR ({expr}) IS NULL)"
-        frames.append(
-            dbapi_reader.run_query(
-                spark, connection, f"SELECT * FROM ({sql}) fanread_q WHERE {cond}", schema=out_schema
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionAll(f)
-    return out
+    return dbapi_reader.run_query(spark, connection, sql, schema=declared, split=split)
 
 
 def redistribute_rows(df: DataFrame, num_partitions: int) -> DataFrame:

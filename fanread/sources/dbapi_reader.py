@@ -35,10 +35,6 @@ def probe_schema(factory: ConnectionFactory, sql: str) -> StructType:
     return arrow_to_spark(arrow)
 
 
-def _one_task(spark: SparkSession) -> DataFrame:
-    return spark.range(0, 1, 1, 1)
-
-
 def discover_keys(
     spark: SparkSession,
     factory: ConnectionFactory,
@@ -93,24 +89,44 @@ def run_query(
     sql: str,
     schema: StructType | None = None,
     params: Sequence[Any] = (),
+    split: tuple[str, int] | None = None,
 ) -> DataFrame:
-    """One caller statement in one task, with the schema inferred from its result."""
+    """One caller statement with the schema inferred from its result.
+
+    Without ``split`` the statement runs in one task. With
+    ``split=(int_expr, m)`` it runs as ``m`` statements in ``m`` tasks, part
+    ``i`` keeping the rows whose ``MOD(int_expr, m)`` is ``i`` (NULLs in part 0).
+    """
     if schema is None:
         schema = probe_schema(factory, f"SELECT * FROM ({sql}) fanread_probe WHERE 1 = 0")
     target = spark_to_arrow(schema)
     connect = factory.connect
     bound = list(params)
+    dialect = factory.dialect
+    parts = split[1] if split else 1
+
+    def statement(part: int) -> str:
+        if split is None:
+            return sql
+        cond = f"{dialect.mod(split[0], parts)} = {part}"
+        if part == 0:
+            cond = f"({cond} OR ({split[0]}) IS NULL)"
+        return f"SELECT * FROM ({sql}) fanread_q WHERE {cond}"
 
     def run(batches):
-        for _ in batches:
-            pass
-        conn = connect()
+        part_ids = []
+        for b in batches:
+            part_ids.extend(b.column(0).to_pylist())
+        conn = None
         try:
-            yield from execute_arrow(conn, sql, bound, target)
+            for part in part_ids:
+                conn = conn or connect()
+                yield from execute_arrow(conn, statement(int(part)), bound, target)
         finally:
-            conn.close()
+            if conn is not None:
+                conn.close()
 
-    return _one_task(spark).mapInArrow(run, schema)
+    return spark.range(0, parts, 1, parts).mapInArrow(run, schema)
 
 
 def fetch_batches(

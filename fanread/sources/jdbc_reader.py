@@ -34,8 +34,12 @@ def _reader(spark: SparkSession, settings: JdbcSettings):
     return r
 
 
-def query_frame(spark: SparkSession, settings: JdbcSettings, sql: str) -> DataFrame:
-    return _reader(spark, settings).option("query", sql).load()
+def query_frame(spark: SparkSession, settings: JdbcSettings, sql: str, prefix: str | None = None) -> DataFrame:
+    """One statement; a WITH prefix goes through ``prepareQuery``, outside Spark's subquery."""
+    reader = _reader(spark, settings).option("query", sql)
+    if prefix:
+        reader = reader.option("prepareQuery", prefix.strip() + " ")
+    return reader.load()
 
 
 def _hidden(i: int) -> str:
@@ -46,20 +50,21 @@ def discover_keys(spark: SparkSession, settings: JdbcSettings, spec: ReadSpec) -
     dialect = settings.sql_dialect()
     quote = dialect.quote
     names = list(spec.names)
+    bare = spec.with_(prefix_sql=None)
+    prefix = spec.prefix_sql
     if dialect.name == "derby":
         # Derby compares VARCHAR with blank padding; discovering each string
         # key together with its length keeps 'a' and 'a ' apart.
-        probe = query_frame(spark, settings, key_probe_sql(spec, quote)).schema
+        probe = query_frame(spark, settings, key_probe_sql(bare, quote), prefix).schema
         exprs = []
         for k, n, f in zip(spec.keys, names, probe.fields):
             exprs.append(f"{k} AS {quote(n)}")
             if isinstance(f.dataType, StringType):
                 exprs.append(f"LENGTH({k}) AS {quote(n + '__len')}")
-        prefix = f"{spec.prefix_sql.strip()} " if spec.prefix_sql else ""
         where = f" WHERE ({spec.where})" if spec.where is not None else ""
-        sql = f"{prefix}SELECT DISTINCT {', '.join(exprs)} FROM {spec.source}{where}"
-        return query_frame(spark, settings, sql).select(*names)
-    return query_frame(spark, settings, discovery_sql(spec, quote))
+        sql = f"SELECT DISTINCT {', '.join(exprs)} FROM {spec.source}{where}"
+        return query_frame(spark, settings, sql, prefix).select(*names)
+    return query_frame(spark, settings, discovery_sql(bare, quote), prefix)
 
 
 def _predicates(batches, names, key_refs, dialect, max_keys) -> list[str]:
@@ -97,7 +102,11 @@ def read_partitioned(
     key_refs = [quote(h) for h in hidden]
     preds = _predicates(batches, names, key_refs, dialect, max_driver_keys)
 
-    prefix = f"{spec.prefix_sql.strip()} " if spec.prefix_sql else ""
+    props = settings.properties()
+    if spec.prefix_sql and spec.prefix_sql.strip():
+        # Spark places each predicate around the table subquery; the WITH
+        # prefix must come before all of it.
+        props["prepareQuery"] = spec.prefix_sql.strip() + " "
     where = f" WHERE ({spec.where})" if spec.where is not None else ""
     keys_sql = ", ".join(f"{k} AS {quote(h)}" for k, h in zip(spec.keys, hidden))
     split_sql = ""
@@ -111,7 +120,7 @@ def read_partitioned(
         inner = f"SELECT fr_src.*, {keys_sql}{split_sql} FROM (SELECT * FROM {spec.source}{where}) fr_src"
     else:
         inner = f"SELECT {spec.select_list}, {keys_sql}{split_sql} FROM {spec.source}{where}"
-    table = f"({prefix}{inner}) fanread_q"
+    table = f"({inner}) fanread_q"
 
     if split is not None:
         expr, parts = split[0], split[1]
@@ -124,7 +133,7 @@ def read_partitioned(
                     cond = f"({cond} OR {ref} IS NULL)"
                 expanded.append(f"({p}) AND {cond}")
         preds = expanded
-    df = spark.read.jdbc(settings.url, table, predicates=preds, properties=settings.properties())
+    df = spark.read.jdbc(settings.url, table, predicates=preds, properties=props)
     parts = split[1] if split is not None else 1
     if batch_column:
         df = df.withColumn(batch_column, F.floor(F.spark_partition_id() / F.lit(parts)).cast("long"))

@@ -186,3 +186,9 @@ def test_split_discovery_finds_the_same_keys(spark, db):
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
     df = read_partitioned(spark, db, "partitions", "group_a", discovery_split=("id", 4), batch_column="b")
     assert df.count() == 20 and df.select("b").distinct().count() == 4
+
+
+def test_split_query_reads_every_row_once(spark, db):
+    df = read_query(spark, db, "SELECT id, k FROM skewed", split=("id", 5))
+    assert df.rdd.getNumPartitions() == 5
+    assert sorted(r.id for r in df.collect()) == list(range(1, 201))

@@ -95,3 +95,30 @@ def test_nan_keys_are_refused_on_the_literal_path(spark):
 
     with pytest.raises(ValueError, match="connection factory"):
         DerbyDialect().literal_predicate(["v"], [(float("nan"),)])
+
+
+def test_orders_by_priority_from_derby(spark):
+    """Orders copied into Derby, read with one partition per priority, then summed."""
+    import os
+
+    from fanread.sources import jdbc_reader
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "orders.parquet")
+    orders = spark.read.parquet(src).select("o_orderkey", "o_orderpriority", "o_totalprice")
+    name = "ord" + uuid.uuid4().hex[:8]
+    orders.write.option("createTableColumnTypes", "o_orderpriority VARCHAR(20)").jdbc(
+        f"jdbc:derby:memory:{name};create=true", "orders", properties={"driver": DRIVER}
+    )
+    settings = JdbcSettings(url=f"jdbc:derby:memory:{name}", driver=DRIVER)
+    df = read_partitioned(
+        spark, settings, "orders", ['"o_orderpriority"'], key_names=["o_orderpriority"], batch_column="b"
+    )
+    assert df.rdd.getNumPartitions() == 5
+    money = F.sum(F.col("o_totalprice").cast("decimal(18,2)")).cast("double")
+    got = df.groupBy("o_orderpriority").agg(F.count("*").alias("n"), money.alias("rev"))
+    want = orders.groupBy("o_orderpriority").agg(F.count("*").alias("n"), money.alias("rev"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # the key set is small; a limit below it refuses the literal path
+    spec = jdbc_reader.ReadSpec.of("orders", ['"o_orderkey"'], key_names=["k"])
+    with pytest.raises(ValueError, match="max_driver_keys"):
+        jdbc_reader.read_partitioned(spark, settings, spec, max_driver_keys=100)
