@@ -115,6 +115,7 @@ def read_partitioned(
     per_key: bool = False,
     key_frame: DataFrame | None = None,
     discovery_split: tuple[str, int] | None = None,
+    key_schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read ``source`` with one statement per batch of distinct key tuples.
 
@@ -141,6 +142,7 @@ def read_partitioned(
                   instead of discovering them.
     discovery_split: ``(integer expr, m)``: discover keys with ``m`` parallel
                   statements instead of one (connection factories only).
+    key_schema:   declared key types, for connections that cannot report them.
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
@@ -153,7 +155,9 @@ def read_partitioned(
         if key_frame is not None:
             found = key_frame.toDF(*spec.names).distinct()
         else:
-            found = dbapi_reader.discover_keys(spark, connection, spec, split=discovery_split)
+            found = dbapi_reader.discover_keys(
+                spark, connection, spec, key_schema=parse_schema(spark, key_schema), split=discovery_split
+            )
         batches = assign_batches(found, spec.names, spec.set_size)
         out_schema = declared or dbapi_reader.output_schema(connection, spec, per_key=per_key)
         df = dbapi_reader.fetch_batches(

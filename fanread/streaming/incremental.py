@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.read import read_partitioned, read_query
+from ..sources.connections import ConnectionFactory
 
 
 def _and(a: str | None, b: str) -> str:
@@ -49,9 +50,17 @@ def next_watermark(df: DataFrame, watermark_column: str) -> Any:
 
 
 def pin_marker(spark: SparkSession, connection, source: str, marker_column: str, prefix_sql: str | None = None):
-    """Current maximum of the marker column, read in one statement."""
+    """Current maximum of the marker column: one scalar statement, run on the driver."""
     prefix = f"{prefix_sql.strip()} " if prefix_sql else ""
     sql = f"{prefix}SELECT MAX({marker_column}) AS pinned FROM {source}"
+    if isinstance(connection, ConnectionFactory):
+        conn = connection.connect()
+        try:
+            cur = conn.cursor() if hasattr(conn, "cursor") else conn
+            cur.execute(sql)
+            return cur.fetchone()[0]
+        finally:
+            conn.close()
     return read_query(spark, connection, sql).first()["pinned"]
 
 

@@ -123,3 +123,25 @@ def test_incremental_and_snapshot_extracts(spark, duck):
     assert next_watermark(inc, "day") == dt.date(2024, 2, 9)
     snap = snapshot_extract(spark, duck, "events", "k", "seq", set_size=3)
     assert snap.count() == 2000
+
+
+def test_snapshot_ignores_rows_appended_after_planning(spark, scratch):
+    import sqlite3
+
+    from fanread import sqlite_file
+
+    path = os.path.join(scratch, "feed.sqlite")
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE feed (seq INTEGER, k TEXT, v INTEGER)")
+    con.executemany("INSERT INTO feed VALUES (?, ?, ?)", [(i, f"k{i % 5}", i) for i in range(1, 101)])
+    con.commit()
+    snap = snapshot_extract(
+        spark, sqlite_file(path), "feed", "k", "seq", set_size=2,
+        schema="seq BIGINT, k STRING, v BIGINT", key_schema="k STRING",
+    )
+    # Rows written while the extract runs: an old key and a new one.
+    con.executemany("INSERT INTO feed VALUES (?, ?, ?)", [(101, "k1", 0), (102, "new", 0)])
+    con.commit()
+    con.close()
+    rows = snap.collect()
+    assert len(rows) == 100 and max(r.seq for r in rows) == 100
