@@ -4,13 +4,15 @@ Batch ``b`` holds the key tuples ranked ``b*S`` to ``b*S + S - 1`` in key
 order (NULLs first), so every batch is full except possibly the last, and
 there are exactly ``ceil(K / S)`` batches for ``K`` keys.
 
-The numbering is distributed: a range-partitioned sort spreads the keys over
-tasks, each partition's row count (one number per partition) gives its
-offset, and each key's rank is its partition offset plus its position inside
-the partition. No single task or the driver ever holds the key set. The
-sorted keys are materialized first (checkpointed when the session names a
-checkpoint directory, else persisted) so that counting and numbering see the
-same partitions and the database is asked for its keys once.
+Large key sets are numbered distributed: a range-partitioned sort spreads
+the keys over tasks, each partition's row count (one number per partition)
+gives its offset, and each key's rank is its partition offset plus its
+position inside the partition, so no single task or the driver holds the key
+set. Key sets below ``SINGLE_TASK_KEYS`` tuples (counted first) are sorted
+in one task, which saves two small jobs. Either way the sorted keys are
+materialized (checkpointed when the session names a checkpoint directory,
+else persisted) so that every later use sees the same numbering and the
+database is asked for its keys once.
 """
 
 from __future__ import annotations
@@ -60,25 +62,40 @@ class Batches:
     set_size: int
 
 
+#: Key sets up to this many tuples are sorted and numbered in one task; the
+#: count is known before the choice is made, so the bound is checked.
+SINGLE_TASK_KEYS = 200_000
+
+
+def _persist(df: DataFrame) -> tuple[DataFrame, int]:
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return held, held.count()
+
+
 def number_keys(keys: DataFrame, names: Sequence[str], index_column: str = "key_index"):
     """Dense 0-based rank of each distinct key tuple in key order; returns (frame, K)."""
-    # Materialize the keys before sorting: the range sort samples its input
-    # in a job of its own, and the source should be asked for its keys once.
-    found = materialize(keys.select(*names))
+    # The source is asked for its keys once: they are persisted and counted
+    # before anything else reads them.
+    found, k = _persist(keys.select(*names))
+    if k == 0:
+        return found.select(*names, F.lit(0).cast("long").alias(index_column)), 0
+    if k <= SINGLE_TASK_KEYS:
+        ordered = materialize(found.coalesce(1).sortWithinPartitions(*key_order(names)))
+        found.unpersist()
+        return ordered.select(*names, F.monotonically_increasing_id().alias(index_column)), k
     ordered = materialize(found.orderBy(*key_order(names)))
+    found.unpersist()
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_fr_part"),
         F.monotonically_increasing_id().alias("_fr_mono"),
     )
     counts = {r["_fr_part"]: r["count"] for r in tagged.groupBy("_fr_part").count().collect()}
-    n_parts = (max(counts) + 1) if counts else 0
+    n_parts = max(counts) + 1
     offsets, running = [], 0
     for p in range(n_parts):
         offsets.append(running)
         running += counts.get(p, 0)
-    if n_parts == 0:
-        return ordered.select(*names, F.lit(0).cast("long").alias(index_column)).limit(0), 0
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_fr_part") + 1)
     local = F.col("_fr_mono") - F.shiftleft(F.col("_fr_part").cast("long"), 33)
     frame = tagged.select(*names, (offset + local).alias(index_column))
