@@ -133,8 +133,9 @@ def read_partitioned(
     redistribute: spread the output evenly over this many partitions.
     split:        ``(integer expr, m)``: run each batch as ``m`` statements on
                   ``MOD(expr, m)``, so one hot key is read by several tasks.
-    num_tasks:    cap on fetch tasks (default: twice the cores); each task runs
-                  its batches' statements one after another.
+    num_tasks:    cap on fetch tasks; each task runs its batches' statements
+                  one after another. Connection factories default to twice
+                  the cores; JDBC reads default to one partition per batch.
     one_task_per_batch: give every statement its own task.
     per_key:      evaluate the select list per key tuple (``GROUP BY`` the
                   keys, keys leading the output), whatever the batch size.
@@ -149,7 +150,7 @@ def read_partitioned(
     if isinstance(connection, JdbcSettings):
         df = jdbc_reader.read_partitioned(
             spark, connection, spec, schema=declared, batch_column=batch_column,
-            per_key=per_key, key_frame=key_frame, split=split,
+            per_key=per_key, key_frame=key_frame, split=split, num_tasks=num_tasks,
         )
     else:
         if key_frame is not None:

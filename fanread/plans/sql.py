@@ -52,14 +52,3 @@ def fetch_sql(spec: ReadSpec, key_predicate: str, quote, *, per_key: bool = Fals
 def output_probe_sql(spec: ReadSpec, quote, *, per_key: bool = False) -> str:
     """Zero-row fetch, used to learn the output schema before any task runs."""
     return fetch_sql(spec, "1 = 0", quote, per_key=per_key)
-
-
-def hidden_key_source(spec: ReadSpec, quote, hidden: list[str]) -> str:
-    """Subquery for the JDBC path: the select list plus each key under a hidden alias.
-
-    Spark puts each predicate outside the subquery, so the keys must be visible
-    there even when the select list leaves them out.
-    """
-    where = f" WHERE ({spec.where})" if spec.where is not None else ""
-    keys = ", ".join(f"{k} AS {quote(h)}" for k, h in zip(spec.keys, hidden))
-    return f"(SELECT {spec.select_list}, {keys} FROM {spec.source}{where}) fanread_q"

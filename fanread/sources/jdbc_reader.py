@@ -92,7 +92,13 @@ def read_partitioned(
     key_frame: DataFrame | None = None,
     split: tuple[str, int] | None = None,
     max_driver_keys: int = MAX_DRIVER_KEYS,
+    num_tasks: int | None = None,
 ) -> DataFrame:
+    """One JDBC partition per batch (per batch and split part with ``split``).
+
+    ``num_tasks`` coalesces the partitions after the batch label is taken,
+    which caps the number of concurrent connections to the database.
+    """
     dialect = settings.sql_dialect()
     quote = dialect.quote
     names = list(spec.names)
@@ -148,6 +154,8 @@ def read_partitioned(
         df = df.drop(*hidden, "fr_split")
     if schema is not None:
         df = cast_by_position(df, schema, keep=[batch_column] if batch_column else [])
+    if num_tasks and num_tasks < len(preds):
+        df = df.coalesce(num_tasks)
     return df
 
 

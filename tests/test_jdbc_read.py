@@ -122,3 +122,12 @@ def test_orders_by_priority_from_derby(spark):
     spec = jdbc_reader.ReadSpec.of("orders", ['"o_orderkey"'], key_names=["k"])
     with pytest.raises(ValueError, match="max_driver_keys"):
         jdbc_reader.read_partitioned(spark, settings, spec, max_driver_keys=100)
+
+
+def test_task_cap_keeps_batch_labels(spark, derby):
+    df = read_partitioned(
+        spark, derby, "partitions", ['"group_a"'], key_names=["group_a"], batch_column="b", num_tasks=2
+    )
+    assert df.rdd.getNumPartitions() == 2
+    assert df.select("b").distinct().count() == 5
+    assert df.groupBy("group_a").agg(F.countDistinct("b").alias("n")).where("n > 1").count() == 0

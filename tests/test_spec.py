@@ -1,5 +1,5 @@
 from fanread.plans.spec import ReadSpec
-from fanread.plans.sql import discovery_sql, fetch_sql, hidden_key_source, key_probe_sql
+from fanread.plans.sql import discovery_sql, fetch_sql, key_probe_sql
 
 quote = lambda n: '"' + n + '"'
 
@@ -52,8 +52,3 @@ def test_per_key_fetch_groups_by_the_keys():
     assert fetch_sql(spec, "a IN (?)", quote, per_key=True) == (
         'SELECT a AS "a", COUNT(*) AS n FROM t WHERE (a IN (?)) GROUP BY a'
     )
-
-
-def test_hidden_keys_are_visible_outside_the_subquery():
-    spec = ReadSpec.of("t", ["a"], select="id")
-    assert hidden_key_source(spec, quote, ["h0"]) == '(SELECT id, a AS "h0" FROM t) fanread_q'
