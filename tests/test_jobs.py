@@ -145,3 +145,21 @@ def test_snapshot_ignores_rows_appended_after_planning(spark, scratch):
     con.close()
     rows = snap.collect()
     assert len(rows) == 100 and max(r.seq for r in rows) == 100
+
+
+def test_multiset_diff_agrees_with_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    base = [(rng.randint(0, 30), rng.choice(["a", "b", None, "a "]), rng.choice([0.5, float("nan"), None]))
+            for _ in range(300)]
+    left_rows = base + base[:10]
+    right_rows = base[5:] + [(99, "z", 1.0)]
+    ddl = "i INT, s STRING, f DOUBLE"
+    left, right = spark.createDataFrame(left_rows, ddl), spark.createDataFrame(right_rows, ddl)
+    got = sorted(map(repr, map(tuple, multiset_diff(left, right, "L", "R").collect())))
+    brute = sorted(
+        map(repr, map(tuple, left.exceptAll(right).selectExpr("'L' AS side", "*").unionByName(
+            right.exceptAll(left).selectExpr("'R' AS side", "*")).collect()))
+    )
+    assert got == brute and len(got) > 0
