@@ -131,3 +131,29 @@ def test_task_cap_keeps_batch_labels(spark, derby):
     assert df.rdd.getNumPartitions() == 2
     assert df.select("b").distinct().count() == 5
     assert df.groupBy("group_a").agg(F.countDistinct("b").alias("n")).where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("key", ["big", "amount", "flag", "d", "ts", "f"])
+def test_typed_keys_round_trip_as_literals(spark, key):
+    import datetime as dt
+    import decimal
+
+    name = "ty" + uuid.uuid4().hex[:8]
+    rows = [
+        (1, 2**40 + 1, decimal.Decimal("9999999999999999.99"), True, dt.date(2024, 2, 29),
+         dt.datetime(2024, 1, 1, 0, 0, 0, 1), 0.1),
+        (2, -(2**62), decimal.Decimal("-0.01"), False, dt.date(1970, 1, 1),
+         dt.datetime(1999, 12, 31, 23, 59, 59, 999999), -2.5e-300),
+        (3, 0, None, None, None, None, None),
+        (4, 2**40 + 1, decimal.Decimal("9999999999999999.99"), True, dt.date(2024, 2, 29),
+         dt.datetime(2024, 1, 1, 0, 0, 0, 1), 0.1),
+    ]
+    ddl = "id INT, big BIGINT, amount DECIMAL(18,2), flag BOOLEAN, d DATE, ts TIMESTAMP, f DOUBLE"
+    spark.createDataFrame(rows, ddl).write.jdbc(
+        f"jdbc:derby:memory:{name};create=true", "typed", properties={"driver": DRIVER}
+    )
+    settings = JdbcSettings(url=f"jdbc:derby:memory:{name}", driver=DRIVER)
+    df = read_partitioned(spark, settings, "typed", [f'"{key}"'], key_names=[key], batch_column="b")
+    plain = read_query(spark, settings, "SELECT * FROM typed")
+    assert df.drop("b").exceptAll(plain).count() == 0 and plain.exceptAll(df.drop("b")).count() == 0
+    assert df.select("b").distinct().count() == 3
