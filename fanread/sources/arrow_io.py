@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-FETCH_ROWS = 65_536
+#: Rows per Arrow batch read from the database; Spark's own default batch
+#: size, small enough for wide rows with long text.
+FETCH_ROWS = 10_000
 
 
 def _is_duckdb(conn: Any) -> bool:
@@ -74,6 +76,23 @@ def probe_arrow_schema(conn: Any, sql: str) -> pa.Schema | None:
     return None
 
 
+def combine_small(batches: Iterator[pa.RecordBatch], target_rows: int = FETCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """Merge consecutive small batches (many short statements) into fuller ones."""
+    pending: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        if batch.num_rows >= target_rows and not pending:
+            yield batch
+            continue
+        pending.append(batch)
+        rows += batch.num_rows
+        if rows >= target_rows:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+            pending, rows = [], 0
+    if pending:
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+
+
 def with_column(batch: pa.RecordBatch, name: str, value: int, target: pa.Schema) -> pa.RecordBatch:
     arrays = list(batch.columns) + [pa.array([value] * batch.num_rows, type=pa.int64())]
     return pa.RecordBatch.from_arrays(arrays, schema=target)

@@ -19,7 +19,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..plans.batching import Batches
 from ..plans.spec import ReadSpec
 from ..plans.sql import discovery_sql, fetch_sql, key_probe_sql, output_probe_sql
-from .arrow_io import arrow_to_spark, execute_arrow, probe_arrow_schema, spark_to_arrow, with_column
+from .arrow_io import (
+    arrow_to_spark,
+    combine_small,
+    execute_arrow,
+    probe_arrow_schema,
+    spark_to_arrow,
+    with_column,
+)
 from .connections import ConnectionFactory
 
 
@@ -230,7 +237,10 @@ def fetch_batches(
             if conn is not None:
                 conn.close()
 
-    return routed.mapInArrow(run, full_schema)
+    def run_combined(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from combine_small(run(inputs))
+
+    return routed.mapInArrow(run_combined, full_schema)
 
 
 def output_schema(
@@ -305,7 +315,10 @@ def fetch_each(
             if conn is not None:
                 conn.close()
 
-    return frame.mapInArrow(run, full_schema)
+    def run_combined(inputs):
+        yield from combine_small(run(inputs))
+
+    return frame.mapInArrow(run_combined, full_schema)
 
 
 def _probe_with_nulls(conn, sql: str, n: int):

@@ -8,9 +8,11 @@ import pytest
 from fanread import duckdb_file, read_partitioned
 
 
-@pytest.fixture(scope="module")
-def sample(tmp_path_factory):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sample(request, tmp_path_factory):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
     path = os.path.join(str(tmp_path_factory.mktemp("sample")), "sample.duckdb")
     con = duckdb.connect(path)
     for t in ("ledger_entries", "grouped_values", "accounts"):
