@@ -22,6 +22,7 @@ from .operators.read import (
 )
 from .operators.builder import PartitionedRead
 from .operators.hot_keys import read_splitting_hot_keys
+from .operators.key_set import keep_key_tuples
 from .plans.spec import ReadSpec
 from .sources.connections import (
     ConnectionChoice,
@@ -47,6 +48,7 @@ __all__ = [
     "discover_keys",
     "duckdb_file",
     "fetch_each",
+    "keep_key_tuples",
     "map_by_position",
     "map_columns",
     "map_rows",

@@ -163,3 +163,15 @@ def test_multiset_diff_agrees_with_brute_force(spark):
             right.exceptAll(left).selectExpr("'R' AS side", "*")).collect()))
     )
     assert got == brute and len(got) > 0
+
+
+def test_keep_key_tuples_matches_brute_force(spark):
+    from fanread import keep_key_tuples
+
+    rows = [(1, "gl", 1), (2, "GL", 1), (3, "GL ", 1), (4, None, None), (5, "GL", None), (6, "GL", 1)]
+    df = spark.createDataFrame(rows, "id INT, book STRING, period INT")
+    wanted = [("GL", 1), ("GL", 1), (None, None), ("ZZ", 14)]
+    keys = spark.createDataFrame(wanted, "b STRING, p INT")
+    got = sorted(r.id for r in keep_key_tuples(df, keys, ["book", "period"]).collect())
+    brute = sorted(i for i, b, p in rows if any(b == wb and p == wp for wb, wp in wanted))
+    assert got == brute == [2, 4, 6]
