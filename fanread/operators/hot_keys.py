@@ -1,11 +1,12 @@
 """Partitioned reads that split heavy keys over several tasks.
 
 A key holding a large share of the rows is a single statement in a plain
-partitioned read, so one task reads all of it. Here the database first
-counts rows per key (one pushed ``GROUP BY`` per batch, one row per key back
-to Spark); keys holding at least ``min_share`` of all rows -- at most
-``1 / min_share`` of them -- are read in ``parts`` statements each, split on
-``MOD(split_expr, parts)``, and all other keys are read as usual.
+partitioned read, so one task reads all of it. Here key discovery also
+counts the rows of every key (``GROUP BY`` instead of ``DISTINCT``, the same
+work for the database); batches holding a key with at least ``min_share`` of
+all rows -- at most ``1 / min_share`` such keys exist -- are read in
+``parts`` statements each, split on ``MOD(split_expr, parts)``, and all
+other batches are read as usual, in the same pass.
 """
 
 from __future__ import annotations
@@ -13,10 +14,8 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.profiling import heavy_keys
-from .read import aggregate_partitions, read_partitioned
+from .read import read_partitioned
 
 
 def read_splitting_hot_keys(
@@ -28,28 +27,9 @@ def read_splitting_hot_keys(
     *,
     parts: int = 8,
     min_share: float = 0.05,
-    set_size: int = 1,
-    select: str | None = None,
-    where: str | None = None,
-    prefix_sql: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Same rows as :func:`read_partitioned`; heavy keys are read by ``parts`` tasks each."""
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be in (0, 1]")
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    common = dict(set_size=set_size, where=where, prefix_sql=prefix_sql)
-    counts = aggregate_partitions(spark, connection, source, keys, "COUNT(*) AS fr_n", **common)
-    names = [c for c in counts.columns if c != "fr_n"]
-    counts = counts.withColumnRenamed("fr_n", "n_rows")
-    # At most 1 / min_share keys can reach min_share, so the hot set is small.
-    hot = heavy_keys(counts, names, min_share).select(*names)
-    cond = [counts[n].eqNullSafe(hot[n]) for n in names]
-    cold = counts.join(F.broadcast(hot), cond, "left_anti").select(*names)
-    cold_rows = read_partitioned(
-        spark, connection, source, keys, key_frame=cold, select=select, **common
+    """Same rows as :func:`read_partitioned`; batches with a heavy key are read by ``parts`` tasks."""
+    return read_partitioned(
+        spark, connection, source, keys, hot_split=(split_expr, parts, min_share), **options
     )
-    hot_rows = read_partitioned(
-        spark, connection, source, keys, key_frame=hot, select=select,
-        split=(split_expr, parts), **common,
-    )
-    return cold_rows.unionByName(hot_rows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,6 +116,7 @@ def read_partitioned(
     key_frame: DataFrame | None = None,
     discovery_split: tuple[str, int] | None = None,
     key_schema: StructType | str | None = None,
+    hot_split: tuple[str, int, float] | None = None,
 ) -> DataFrame:
     """Read ``source`` with one statement per batch of distinct key tuples.
 
@@ -144,15 +145,31 @@ def read_partitioned(
     discovery_split: ``(integer expr, m)``: discover keys with ``m`` parallel
                   statements instead of one (connection factories only).
     key_schema:   declared key types, for connections that cannot report them.
+    hot_split:    ``(integer expr, m, min_share)``: discovery also counts the
+                  rows of every key (``GROUP BY`` instead of ``DISTINCT``),
+                  and batches holding a key with at least ``min_share`` of
+                  all rows are read as ``m`` statements on ``MOD(expr, m)``;
+                  other batches stay single statements (connection
+                  factories only).
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
     if isinstance(connection, JdbcSettings):
+        if hot_split is not None:
+            raise ValueError("hot-key splitting needs a ConnectionFactory")
         df = jdbc_reader.read_partitioned(
             spark, connection, spec, schema=declared, batch_column=batch_column,
             per_key=per_key, key_frame=key_frame, split=split, num_tasks=num_tasks,
         )
     else:
+        if hot_split is not None:
+            if key_frame is not None:
+                raise ValueError("hot-key splitting discovers its keys; give no key_frame")
+            df = _read_splitting_hot_batches(
+                spark, connection, spec, hot_split, declared, parse_schema(spark, key_schema),
+                batch_column=batch_column, num_tasks=num_tasks, discovery_split=discovery_split,
+            )
+            return redistribute_rows(df, redistribute) if redistribute else df
         if key_frame is not None:
             found = key_frame.toDF(*spec.names).distinct()
         else:
@@ -171,6 +188,30 @@ def read_partitioned(
     return df
 
 
+def _read_splitting_hot_batches(
+    spark, connection, spec, hot_split, declared, key_schema, *, batch_column, num_tasks, discovery_split
+) -> DataFrame:
+    expr, parts, min_share = hot_split
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    found = dbapi_reader.discover_keys(
+        spark, connection, spec, key_schema=key_schema, split=discovery_split, count_column="fr_rows"
+    )
+    batches = assign_batches(found, spec.names, spec.set_size, carry=["fr_rows"])
+    total = batches.frame.agg(F.sum("fr_rows").alias("t")).first()["t"] or 0
+    hot = F.col("fr_rows") >= F.lit(float(min_share) * total)
+    # A batch holds at most set_size keys, so this window's groups are bounded.
+    flag = F.max(hot).over(Window.partitionBy("batch_id")).alias("fr_hot")
+    flagged = Batches(
+        batches.frame.select("*", flag), batches.n_keys, batches.n_batches, batches.set_size
+    )
+    out_schema = declared or dbapi_reader.output_schema(connection, spec)
+    return dbapi_reader.fetch_batches(
+        flagged, connection, spec, out_schema, batch_column=batch_column,
+        split=(expr, parts), split_flag="fr_hot", num_tasks=num_tasks,
+    )
+
+
 def read_keys(
     spark: SparkSession,
     connection: Connection,

@@ -72,17 +72,23 @@ def _persist(df: DataFrame) -> tuple[DataFrame, int]:
     return held, held.count()
 
 
-def number_keys(keys: DataFrame, names: Sequence[str], index_column: str = "key_index"):
-    """Dense 0-based rank of each distinct key tuple in key order; returns (frame, K)."""
+def number_keys(
+    keys: DataFrame, names: Sequence[str], index_column: str = "key_index", carry: Sequence[str] = ()
+):
+    """Dense 0-based rank of each distinct key tuple in key order; returns (frame, K).
+
+    ``carry`` columns (such as a per-key row count) travel with their key.
+    """
+    names, carry = list(names), list(carry)
     # The source is asked for its keys once: they are persisted and counted
     # before anything else reads them.
-    found, k = _persist(keys.select(*names))
+    found, k = _persist(keys.select(*names, *carry))
     if k == 0:
-        return found.select(*names, F.lit(0).cast("long").alias(index_column)), 0
+        return found.select(*names, *carry, F.lit(0).cast("long").alias(index_column)), 0
     if k <= SINGLE_TASK_KEYS:
         ordered = materialize(found.coalesce(1).sortWithinPartitions(*key_order(names)))
         found.unpersist()
-        return ordered.select(*names, F.monotonically_increasing_id().alias(index_column)), k
+        return ordered.select(*names, *carry, F.monotonically_increasing_id().alias(index_column)), k
     ordered = materialize(found.orderBy(*key_order(names)))
     found.unpersist()
     tagged = ordered.select(
@@ -98,18 +104,22 @@ def number_keys(keys: DataFrame, names: Sequence[str], index_column: str = "key_
         running += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_fr_part") + 1)
     local = F.col("_fr_mono") - F.shiftleft(F.col("_fr_part").cast("long"), 33)
-    frame = tagged.select(*names, (offset + local).alias(index_column))
+    frame = tagged.select(*names, *carry, (offset + local).alias(index_column))
     return frame, running
 
 
 def assign_batches(
-    keys: DataFrame, names: Sequence[str], set_size: int, batch_column: str = "batch_id"
+    keys: DataFrame,
+    names: Sequence[str],
+    set_size: int,
+    batch_column: str = "batch_id",
+    carry: Sequence[str] = (),
 ) -> Batches:
     """Attach ``batch_id = rank // set_size`` to every distinct key tuple."""
     if set_size < 1:
         raise ValueError("batch size must be at least 1")
-    frame, k = number_keys(keys, names)
-    out = frame.select(*names, F.expr(f"key_index div {int(set_size)}").alias(batch_column))
+    frame, k = number_keys(keys, names, carry=carry)
+    out = frame.select(*names, *carry, F.expr(f"key_index div {int(set_size)}").alias(batch_column))
     n_batches = -(-k // set_size)
     return Batches(out, k, n_batches, set_size)
 

@@ -24,6 +24,16 @@ def discovery_sql(spec: ReadSpec, quote) -> str:
     return f"{_prefix(spec)}SELECT DISTINCT {_key_list(spec, quote)} FROM {spec.source}{where}"
 
 
+def counted_discovery_sql(spec: ReadSpec, quote, count_name: str) -> str:
+    """Distinct key tuples with their row counts: the same work for the database as DISTINCT."""
+    where = f" WHERE ({spec.where})" if spec.where is not None else ""
+    group = ", ".join(spec.keys)
+    return (
+        f"{_prefix(spec)}SELECT {_key_list(spec, quote)}, COUNT(*) AS {quote(count_name)} "
+        f"FROM {spec.source}{where} GROUP BY {group}"
+    )
+
+
 def key_probe_sql(spec: ReadSpec, quote) -> str:
     """Zero-row statement whose result has the key columns' types."""
     return f"{_prefix(spec)}SELECT {_key_list(spec, quote)} FROM {spec.source} WHERE 1 = 0"

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..plans.batching import Batches
 from ..plans.spec import ReadSpec
-from ..plans.sql import discovery_sql, fetch_sql, key_probe_sql, output_probe_sql
+from ..plans.sql import counted_discovery_sql, discovery_sql, fetch_sql, key_probe_sql, output_probe_sql
 from .arrow_io import (
     arrow_to_spark,
     combine_small,
@@ -48,9 +48,13 @@ def discover_keys(
     spec: ReadSpec,
     key_schema: StructType | None = None,
     split: tuple[str, int] | None = None,
+    count_column: str | None = None,
 ) -> DataFrame:
     """Distinct key tuples of the filtered source, computed by the database.
 
+    With ``count_column`` each tuple comes with its number of rows (a
+    ``GROUP BY`` instead of ``DISTINCT``: the same work for the database).
+
     By default one statement in one task. With ``split=(int_expr, m)`` the
     discovery runs as ``m`` statements in ``m`` tasks, each over the rows
     whose ``MOD(int_expr, m)`` is its part, and Spark merges their distinct
@@ -59,19 +63,24 @@ def discover_keys(
     quote = factory.dialect.quote
     if key_schema is None:
         key_schema = probe_schema(factory, key_probe_sql(spec, quote))
+    if count_column:
+        key_schema = StructType(list(key_schema.fields) + [StructField(count_column, LongType(), True)])
     target = spark_to_arrow(key_schema)
     connect = factory.connect
     dialect = factory.dialect
     parts = split[1] if split else 1
 
+    def text(s: ReadSpec) -> str:
+        return counted_discovery_sql(s, quote, count_column) if count_column else discovery_sql(s, quote)
+
     def statement(part: int) -> str:
         if split is None:
-            return discovery_sql(spec, quote)
+            return text(spec)
         cond = f"{dialect.mod(split[0], parts)} = {part}"
         if part == 0:
             cond = f"({cond} OR ({split[0]}) IS NULL)"
         where = cond if spec.where is None else f"({spec.where}) AND {cond}"
-        return discovery_sql(spec.with_(where=where), quote)
+        return text(spec.with_(where=where))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part_ids = []
@@ -87,7 +96,12 @@ def discover_keys(
                 conn.close()
 
     found = spark.range(0, parts, 1, parts).mapInArrow(run, key_schema)
-    return found.distinct() if parts > 1 else found
+    if parts == 1:
+        return found
+    if count_column:
+        names = [f.name for f in key_schema.fields[:-1]]
+        return found.groupBy(*names).agg(F.sum(count_column).alias(count_column))
+    return found.distinct()
 
 
 def run_query(
@@ -147,6 +161,7 @@ def fetch_batches(
     split: tuple[str, int] | None = None,
     num_tasks: int | None = None,
     one_task_per_batch: bool = False,
+    split_flag: str | None = None,
 ) -> DataFrame:
     """One statement per key batch (or per batch and split part), run in Spark tasks.
 
@@ -155,7 +170,9 @@ def fetch_batches(
     ``m`` tasks instead of one. By default there are at most twice as many
     tasks as the cluster has cores, each running its statements one after
     another on one connection; ``num_tasks`` sets another cap and
-    ``one_task_per_batch`` gives every statement a task of its own.
+    ``one_task_per_batch`` gives every statement a task of its own. With
+    ``split_flag`` (a boolean column of the batch frame, equal within a
+    batch) only the flagged batches are split.
     """
     spark = batches.frame.sparkSession
     names = list(spec.names)
@@ -164,6 +181,9 @@ def fetch_batches(
     quote = dialect.quote
     parts = split[1] if split else 1
     n_units = batches.n_batches * parts
+    if split_flag is not None:
+        hot_batches = batches.frame.where(F.col(split_flag)).select("batch_id").distinct().count()
+        n_units = batches.n_batches + hot_batches * (parts - 1)
     full_schema = out_schema
     if batch_column:
         full_schema = StructType(list(out_schema.fields) + [StructField(batch_column, LongType(), False)])
@@ -177,7 +197,10 @@ def fetch_batches(
 
     frame = batches.frame.withColumnRenamed("batch_id", "_fr_batch") if "batch_id" in batches.frame.columns \
         else batches.frame
-    if parts > 1:
+    if parts > 1 and split_flag is not None:
+        last = F.when(F.col(split_flag), F.lit(parts - 1)).otherwise(F.lit(0))
+        frame = frame.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_fr_sub"))
+    elif parts > 1:
         frame = frame.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_fr_sub"))
     else:
         frame = frame.select("*", F.lit(0).alias("_fr_sub"))
@@ -186,6 +209,7 @@ def fetch_batches(
         F.col("_fr_batch").alias("_fr_batch"),
         F.col("_fr_sub"),
         (F.col("_fr_batch") * F.lit(parts) + F.col("_fr_sub")).alias("_fr_unit"),
+        (F.col(split_flag) if split_flag is not None else F.lit(parts > 1)).alias("_fr_split"),
     )
     routed = frame.repartitionById(tasks, F.pmod(F.col("_fr_unit"), F.lit(tasks)).cast("int")).sortWithinPartitions(
         "_fr_unit"
@@ -197,9 +221,9 @@ def fetch_batches(
     split_expr = split[0] if split else None
     add_batch = bool(batch_column)
 
-    def statement(tuples: list[tuple], sub: int) -> tuple[str, list[Any]]:
+    def statement(tuples: list[tuple], sub: int, is_split: bool) -> tuple[str, list[Any]]:
         pred, params = dialect.bound_predicate(key_exprs, tuples)
-        if split_expr is not None:
+        if split_expr is not None and is_split:
             part = f"{dialect.mod(split_expr, parts)} = {sub}"
             if sub == 0:
                 part = f"({part} OR ({split_expr}) IS NULL)"
@@ -213,8 +237,8 @@ def fetch_batches(
 
         def flush():
             nonlocal conn
-            unit, batch_id, sub = current
-            sql, params = statement(tuples, sub)
+            unit, batch_id, sub, is_split = current
+            sql, params = statement(tuples, sub, is_split)
             if conn is None:
                 conn = connect()
             for rb in execute_arrow(conn, sql, params, data_target):
@@ -224,12 +248,13 @@ def fetch_batches(
             for rb in inputs:
                 cols = rb.to_pydict()
                 units, ids, subs = cols["_fr_unit"], cols["_fr_batch"], cols["_fr_sub"]
+                splits = cols["_fr_split"]
                 key_cols = [cols[n] for n in names]
                 for i in range(rb.num_rows):
                     if current is not None and units[i] != current[0]:
                         yield from flush()
                         tuples = []
-                    current = (units[i], ids[i], subs[i])
+                    current = (units[i], ids[i], subs[i], splits[i])
                     tuples.append(tuple(c[i] for c in key_cols))
             if current is not None:
                 yield from flush()

@@ -174,7 +174,9 @@ def test_invalid_reads_raise_before_any_query(spark, db):
 def test_hot_keys_are_split_and_no_row_changes(spark, db):
     from fanread import read_splitting_hot_keys
 
-    df = read_splitting_hot_keys(spark, db, "skewed", "k", "id", parts=4, min_share=0.5, set_size=3)
+    df = read_splitting_hot_keys(spark, db, "skewed", "k", "id", parts=4, min_share=0.5, set_size=3, batch_column="b")
+    assert df.where("k = 'hot'").select("b").distinct().count() == 1
+    df = df.drop("b")
     same_multiset(df, plain(spark, db, "skewed"))
     hot_parts = df.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert hot_parts == 4
