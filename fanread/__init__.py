@@ -11,6 +11,7 @@ from .operators.mapping import map_rows, map_columns, map_by_position
 from .operators.read import (
     aggregate_partitions,
     batch_keys,
+    count_keys,
     count_rows,
     discover_keys,
     partition_plan,
@@ -44,6 +45,7 @@ __all__ = [
     "SQLiteFile",
     "aggregate_partitions",
     "batch_keys",
+    "count_keys",
     "count_rows",
     "discover_keys",
     "duckdb_file",

@@ -58,6 +58,30 @@ def discover_keys(
     return dbapi_reader.discover_keys(spark, connection, spec, split=split)
 
 
+def count_keys(
+    spark: SparkSession,
+    connection: Connection,
+    source: str,
+    keys: str | Sequence[str],
+    *,
+    where: str | None = None,
+    prefix_sql: str | None = None,
+    key_names: Sequence[str] | None = None,
+    split: tuple[str, int] | None = None,
+    count_column: str = "n_rows",
+) -> DataFrame:
+    """Rows per distinct key tuple, counted by the database while it finds the keys.
+
+    One ``GROUP BY`` statement (the same work as key discovery), or with
+    ``split=(int_expr, m)`` ``m`` parallel statements whose partial counts
+    Spark adds up. NULL forms its own key; text compares exactly.
+    """
+    spec = validate_all(_spec(source, keys, 1, None, where, prefix_sql, key_names), connection)
+    if isinstance(connection, JdbcSettings):
+        raise ValueError("counting keys while discovering them needs a ConnectionFactory")
+    return dbapi_reader.discover_keys(spark, connection, spec, split=split, count_column=count_column)
+
+
 def batch_keys(keys: DataFrame, set_size: int, names: Sequence[str] | None = None) -> DataFrame:
     """Key tuples with ``batch_id``: batches of ``set_size`` in key order, the last may be short."""
     names = list(names or keys.columns)

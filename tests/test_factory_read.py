@@ -194,3 +194,11 @@ def test_split_query_reads_every_row_once(spark, db):
     df = read_query(spark, db, "SELECT id, k FROM skewed", split=("id", 5))
     assert df.rdd.getNumPartitions() == 5
     assert sorted(r.id for r in df.collect()) == list(range(1, 201))
+
+
+def test_count_keys_in_one_or_many_statements(spark, db):
+    from fanread import count_keys
+
+    one = {r.k1: r.n_rows for r in count_keys(spark, db, "null_keys", "k1").collect()}
+    many = {r.k1: r.n_rows for r in count_keys(spark, db, "null_keys", "k1", split=("id", 3)).collect()}
+    assert one == many == {"x": 3, None: 3, "": 1}
