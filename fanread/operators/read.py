@@ -78,7 +78,9 @@ def count_keys(
     """
     spec = validate_all(_spec(source, keys, 1, None, where, prefix_sql, key_names), connection)
     if isinstance(connection, JdbcSettings):
-        raise ValueError("counting keys while discovering them needs a ConnectionFactory")
+        if split is not None:
+            raise ValueError("parallel key counting needs a ConnectionFactory")
+        return jdbc_reader.count_keys(spark, connection, spec, count_column)
     return dbapi_reader.discover_keys(spark, connection, spec, split=split, count_column=count_column)
 
 

@@ -67,6 +67,17 @@ def discover_keys(spark: SparkSession, settings: JdbcSettings, spec: ReadSpec) -
     return query_frame(spark, settings, discovery_sql(bare, quote), prefix)
 
 
+def count_keys(spark: SparkSession, settings: JdbcSettings, spec: ReadSpec, count_column: str) -> DataFrame:
+    """Rows per key tuple in one statement, grouped so that no two distinct keys merge."""
+    dialect = settings.sql_dialect()
+    quote = dialect.quote
+    keys = ", ".join(f"{k} AS {quote(n)}" for k, n in zip(spec.keys, spec.names))
+    where = f" WHERE ({spec.where})" if spec.where is not None else ""
+    group = ", ".join(dialect.exact_group_by(spec.keys))
+    sql = f"SELECT {keys}, COUNT(*) AS {quote(count_column)} FROM {spec.source}{where} GROUP BY {group}"
+    return query_frame(spark, settings, sql, spec.prefix_sql)
+
+
 def _predicates(batches, names, key_refs, dialect, max_keys) -> list[str]:
     if batches.n_keys > max_keys:
         raise ValueError(

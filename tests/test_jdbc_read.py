@@ -157,3 +157,10 @@ def test_typed_keys_round_trip_as_literals(spark, key):
     plain = read_query(spark, settings, "SELECT * FROM typed")
     assert df.drop("b").exceptAll(plain).count() == 0 and plain.exceptAll(df.drop("b")).count() == 0
     assert df.select("b").distinct().count() == 3
+
+
+def test_count_keys_keeps_blank_padded_keys_apart(spark, derby):
+    from fanread import count_keys
+
+    got = {r.group_a: r.n_rows for r in count_keys(spark, derby, "partitions", ['"group_a"'], key_names=["group_a"]).collect()}
+    assert got == {"a": 6, "a ": 1, "b": 5, "c": 5, "d": 5}
