@@ -175,17 +175,15 @@ def read_partitioned(
                   rows of every key (``GROUP BY`` instead of ``DISTINCT``),
                   and batches holding a key with at least ``min_share`` of
                   all rows are read as ``m`` statements on ``MOD(expr, m)``;
-                  other batches stay single statements (connection
-                  factories only).
+                  other batches stay single statements.
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
     if isinstance(connection, JdbcSettings):
-        if hot_split is not None:
-            raise ValueError("hot-key splitting needs a ConnectionFactory")
         df = jdbc_reader.read_partitioned(
             spark, connection, spec, schema=declared, batch_column=batch_column,
             per_key=per_key, key_frame=key_frame, split=split, num_tasks=num_tasks,
+            hot_split=hot_split,
         )
     else:
         if hot_split is not None:

@@ -78,18 +78,21 @@ def count_keys(spark: SparkSession, settings: JdbcSettings, spec: ReadSpec, coun
     return query_frame(spark, settings, sql, spec.prefix_sql)
 
 
-def _predicates(batches, names, key_refs, dialect, max_keys) -> list[str]:
+def _key_groups(batches, names, max_keys, count_column=None) -> list[tuple[int, list[tuple], int]]:
+    """(batch_id, key tuples, rows) per batch, collected to render literal predicates."""
     if batches.n_keys > max_keys:
         raise ValueError(
             f"{batches.n_keys} key tuples exceed max_driver_keys={max_keys} for a JDBC read; "
             "read through a ConnectionFactory, which keeps keys on the executors"
         )
     rows = batches.frame.orderBy("batch_id").collect()
-    preds = []
-    for _, group in groupby(rows, key=lambda r: r["batch_id"]):
+    groups = []
+    for batch_id, group in groupby(rows, key=lambda r: r["batch_id"]):
+        group = list(group)
         tuples = [tuple(r[n] for n in names) for r in group]
-        preds.append(dialect.literal_predicate(key_refs, tuples))
-    return preds
+        n_rows = max((r[count_column] or 0) for r in group) if count_column else 0
+        groups.append((batch_id, tuples, n_rows))
+    return groups
 
 
 def read_partitioned(
@@ -104,20 +107,35 @@ def read_partitioned(
     split: tuple[str, int] | None = None,
     max_driver_keys: int = MAX_DRIVER_KEYS,
     num_tasks: int | None = None,
+    hot_split: tuple[str, int, float] | None = None,
 ) -> DataFrame:
     """One JDBC partition per batch (per batch and split part with ``split``).
 
-    ``num_tasks`` coalesces the partitions after the batch label is taken,
-    which caps the number of concurrent connections to the database.
+    ``hot_split=(int_expr, m, min_share)`` counts rows per key during
+    discovery and reads only the batches holding a key with at least
+    ``min_share`` of all rows as ``m`` partitions. ``num_tasks`` coalesces
+    the partitions after the batch label is taken, which caps the number of
+    concurrent connections to the database.
     """
     dialect = settings.sql_dialect()
     quote = dialect.quote
     names = list(spec.names)
     hidden = [_hidden(i) for i in range(len(names))]
-    found = key_frame.toDF(*names).distinct() if key_frame is not None else discover_keys(spark, settings, spec)
-    batches = assign_batches(found, names, spec.set_size)
+    count_column = None
+    if hot_split is not None:
+        if key_frame is not None:
+            raise ValueError("hot-key splitting discovers its keys; give no key_frame")
+        count_column = "fr_rows"
+        found = count_keys(spark, settings, spec, count_column)
+        split = (hot_split[0], hot_split[1])
+    elif key_frame is not None:
+        found = key_frame.toDF(*names).distinct()
+    else:
+        found = discover_keys(spark, settings, spec)
+    carry = [count_column] if count_column else []
+    batches = assign_batches(found, names, spec.set_size, carry=carry)
+    groups = _key_groups(batches, names, max_driver_keys, count_column)
     key_refs = [quote(h) for h in hidden]
-    preds = _predicates(batches, names, key_refs, dialect, max_driver_keys)
 
     props = settings.properties()
     if spec.prefix_sql and spec.prefix_sql.strip():
@@ -139,21 +157,28 @@ def read_partitioned(
         inner = f"SELECT {spec.select_list}, {keys_sql}{split_sql} FROM {spec.source}{where}"
     table = f"({inner}) fanread_q"
 
-    if split is not None:
-        expr, parts = split[0], split[1]
-        ref = quote("fr_split")
-        expanded = []
-        for p in preds:
-            for i in range(parts):
-                cond = f"{dialect.mod(ref, parts)} = {i}"
-                if i == 0:
-                    cond = f"({cond} OR {ref} IS NULL)"
-                expanded.append(f"({p}) AND {cond}")
-        preds = expanded
+    total = sum(g[2] for g in groups) if count_column else 0
+    preds: list[str] = []
+    labels: list[int] = []
+    for batch_id, tuples, n_rows in groups:
+        pred = dialect.literal_predicate(key_refs, tuples)
+        hot = hot_split is None or (count_column and n_rows >= hot_split[2] * total)
+        if split is None or not hot:
+            preds.append(pred)
+            labels.append(batch_id)
+            continue
+        ref, parts = quote("fr_split"), split[1]
+        for i in range(parts):
+            cond = f"{dialect.mod(ref, parts)} = {i}"
+            if i == 0:
+                cond = f"({cond} OR {ref} IS NULL)"
+            preds.append(f"({pred}) AND {cond}")
+            labels.append(batch_id)
     df = spark.read.jdbc(settings.url, table, predicates=preds, properties=props)
-    parts = split[1] if split is not None else 1
     if batch_column:
-        df = df.withColumn(batch_column, F.floor(F.spark_partition_id() / F.lit(parts)).cast("long"))
+        # Partition i of the scan runs predicate i.
+        label = F.element_at(F.array(*[F.lit(b).cast("long") for b in labels]), F.spark_partition_id() + 1)
+        df = df.withColumn(batch_column, label) if labels else df.withColumn(batch_column, F.lit(0).cast("long"))
     if per_key:
         out_cols = [F.col(h).alias(n) for h, n in zip(hidden, names)] + [
             F.col(c) for c in df.columns if c not in hidden and c != batch_column

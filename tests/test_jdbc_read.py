@@ -164,3 +164,18 @@ def test_count_keys_keeps_blank_padded_keys_apart(spark, derby):
 
     got = {r.group_a: r.n_rows for r in count_keys(spark, derby, "partitions", ['"group_a"'], key_names=["group_a"]).collect()}
     assert got == {"a": 6, "a ": 1, "b": 5, "c": 5, "d": 5}
+
+
+def test_hot_split_on_jdbc(spark, derby):
+    df = read_partitioned(
+        spark, derby, "partitions", ['"group_a"'], key_names=["group_a"], batch_column="b",
+        hot_split=('"id"', 3, 0.25),
+    )
+    # only the 'a' key holds at least a quarter of the 22 rows
+    assert df.rdd.getNumPartitions() == 5 + 2
+    assert df.count() == 22
+    # Filter in Python: a Spark filter on a string would be pushed to Derby,
+    # which compares with blank padding and would also keep 'a '.
+    placed = df.select("group_a", F.spark_partition_id().alias("p")).collect()
+    assert len({r.p for r in placed if r.group_a == "a"}) == 3
+    assert df.groupBy("group_a").agg(F.countDistinct("b").alias("n")).where("n > 1").count() == 0
