@@ -30,7 +30,10 @@ class JdbcSettings:
     dialect: Dialect | None = None
 
     def properties(self) -> dict[str, str]:
-        props = {str(k): str(v) for k, v in self.options.items()}
+        """JDBC properties; rows are fetched 10,000 at a time unless ``fetchsize`` is given,
+        since some drivers otherwise hold a whole result set in the executor."""
+        props = {"fetchsize": "10000"}
+        props.update({str(k): str(v) for k, v in self.options.items()})
         if self.driver:
             props["driver"] = self.driver
         if self.user is not None:
