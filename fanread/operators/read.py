@@ -192,6 +192,7 @@ def read_partitioned(
             df = _read_splitting_hot_batches(
                 spark, connection, spec, hot_split, declared, parse_schema(spark, key_schema),
                 batch_column=batch_column, num_tasks=num_tasks, discovery_split=discovery_split,
+                one_task_per_batch=one_task_per_batch,
             )
             return redistribute_rows(df, redistribute) if redistribute else df
         if key_frame is not None:
@@ -213,7 +214,8 @@ def read_partitioned(
 
 
 def _read_splitting_hot_batches(
-    spark, connection, spec, hot_split, declared, key_schema, *, batch_column, num_tasks, discovery_split
+    spark, connection, spec, hot_split, declared, key_schema, *, batch_column, num_tasks, discovery_split,
+    one_task_per_batch=False,
 ) -> DataFrame:
     expr, parts, min_share = hot_split
     if not 0 < min_share <= 1:
@@ -233,6 +235,7 @@ def _read_splitting_hot_batches(
     return dbapi_reader.fetch_batches(
         flagged, connection, spec, out_schema, batch_column=batch_column,
         split=(expr, parts), split_flag="fr_hot", num_tasks=num_tasks,
+        one_task_per_batch=one_task_per_batch,
     )
 
 

@@ -181,9 +181,14 @@ def fetch_batches(
     quote = dialect.quote
     parts = split[1] if split else 1
     n_units = batches.n_batches * parts
-    if split_flag is not None:
-        hot_batches = batches.frame.where(F.col(split_flag)).select("batch_id").distinct().count()
-        n_units = batches.n_batches + hot_batches * (parts - 1)
+    hot_ids: list[int] = []
+    if split_flag is not None and parts > 1:
+        # Flagged batches hold a key above a share of all rows, so there are
+        # at most 1 / share of them: their ids are few enough to collect.
+        hot_ids = sorted(
+            r["batch_id"] for r in batches.frame.where(F.col(split_flag)).select("batch_id").distinct().collect()
+        )
+        n_units = batches.n_batches + len(hot_ids) * (parts - 1)
     full_schema = out_schema
     if batch_column:
         full_schema = StructType(list(out_schema.fields) + [StructField(batch_column, LongType(), False)])
@@ -204,16 +209,24 @@ def fetch_batches(
         frame = frame.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_fr_sub"))
     else:
         frame = frame.select("*", F.lit(0).alias("_fr_sub"))
+    # Dense statement number 0..n_units-1: a batch's parts are consecutive,
+    # and every batch after a split one moves up by the extra parts.
+    batch = F.col("_fr_batch")
+    if split_flag is not None and parts > 1:
+        earlier = sum((F.when(batch > F.lit(h), F.lit(1)).otherwise(F.lit(0)) for h in hot_ids), F.lit(0))
+        unit = batch + F.lit(parts - 1) * earlier.cast("long") + F.col("_fr_sub")
+    else:
+        unit = batch * F.lit(parts) + F.col("_fr_sub")
     frame = frame.select(
         *names,
-        F.col("_fr_batch").alias("_fr_batch"),
+        batch.alias("_fr_batch"),
         F.col("_fr_sub"),
-        (F.col("_fr_batch") * F.lit(parts) + F.col("_fr_sub")).alias("_fr_unit"),
+        unit.alias("_fr_unit"),
         (F.col(split_flag) if split_flag is not None else F.lit(parts > 1)).alias("_fr_split"),
     )
-    routed = frame.repartitionById(tasks, F.pmod(F.col("_fr_unit"), F.lit(tasks)).cast("int")).sortWithinPartitions(
-        "_fr_unit"
-    )
+    routed = frame.repartitionById(
+        tasks, F.pmod(F.col("_fr_unit"), F.lit(tasks)).cast("int")
+    ).sortWithinPartitions("_fr_unit")
 
     data_target = spark_to_arrow(out_schema)
     full_target = spark_to_arrow(full_schema)

@@ -202,3 +202,16 @@ def test_count_keys_in_one_or_many_statements(spark, db):
     one = {r.k1: r.n_rows for r in count_keys(spark, db, "null_keys", "k1").collect()}
     many = {r.k1: r.n_rows for r in count_keys(spark, db, "null_keys", "k1", split=("id", 3)).collect()}
     assert one == many == {"x": 3, None: 3, "": 1}
+
+
+def test_hot_split_spreads_statements_evenly(spark, db):
+    from fanread import read_splitting_hot_keys
+
+    df = read_splitting_hot_keys(
+        spark, db, "skewed", "k", "id", parts=4, min_share=0.5, one_task_per_batch=True, batch_column="b"
+    )
+    # 21 keys: 20 cold batches and one hot batch in 4 parts -> 24 statements, one per task
+    assert df.rdd.getNumPartitions() == 24
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [1] * 20 + [40, 40, 50, 50]
+    same_multiset(df.drop("b"), plain(spark, db, "skewed"))
