@@ -35,7 +35,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def test_data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
