@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -225,16 +225,17 @@ def _read_splitting_hot_batches(
     )
     batches = assign_batches(found, spec.names, spec.set_size, carry=["fr_rows"])
     total = batches.frame.agg(F.sum("fr_rows").alias("t")).first()["t"] or 0
-    hot = F.col("fr_rows") >= F.lit(float(min_share) * total)
-    # A batch holds at most set_size keys, so this window's groups are bounded.
-    flag = F.max(hot).over(Window.partitionBy("batch_id")).alias("fr_hot")
-    flagged = Batches(
-        batches.frame.select("*", flag), batches.n_keys, batches.n_batches, batches.set_size
-    )
+    # At most 1 / min_share keys can reach min_share of the rows, so the ids
+    # of the batches holding them are few enough to collect.
+    hot_ids = [
+        r["batch_id"]
+        for r in batches.frame.where(F.col("fr_rows") >= F.lit(float(min_share) * total))
+        .select("batch_id").distinct().collect()
+    ]
     out_schema = declared or dbapi_reader.output_schema(connection, spec)
     return dbapi_reader.fetch_batches(
-        flagged, connection, spec, out_schema, batch_column=batch_column,
-        split=(expr, parts), split_flag="fr_hot", num_tasks=num_tasks,
+        batches, connection, spec, out_schema, batch_column=batch_column,
+        split=(expr, parts), split_batches=hot_ids, num_tasks=num_tasks,
         one_task_per_batch=one_task_per_batch,
     )
 

@@ -161,7 +161,7 @@ def fetch_batches(
     split: tuple[str, int] | None = None,
     num_tasks: int | None = None,
     one_task_per_batch: bool = False,
-    split_flag: str | None = None,
+    split_batches: Sequence[int] | None = None,
 ) -> DataFrame:
     """One statement per key batch (or per batch and split part), run in Spark tasks.
 
@@ -171,8 +171,7 @@ def fetch_batches(
     tasks as the cluster has cores, each running its statements one after
     another on one connection; ``num_tasks`` sets another cap and
     ``one_task_per_batch`` gives every statement a task of its own. With
-    ``split_flag`` (a boolean column of the batch frame, equal within a
-    batch) only the flagged batches are split.
+    ``split_batches`` (a short list of batch ids) only those batches are split.
     """
     spark = batches.frame.sparkSession
     names = list(spec.names)
@@ -181,13 +180,9 @@ def fetch_batches(
     quote = dialect.quote
     parts = split[1] if split else 1
     n_units = batches.n_batches * parts
-    hot_ids: list[int] = []
-    if split_flag is not None and parts > 1:
-        # Flagged batches hold a key above a share of all rows, so there are
-        # at most 1 / share of them: their ids are few enough to collect.
-        hot_ids = sorted(
-            r["batch_id"] for r in batches.frame.where(F.col(split_flag)).select("batch_id").distinct().collect()
-        )
+    selective = split_batches is not None and parts > 1
+    hot_ids = sorted(set(split_batches or ()))
+    if selective:
         n_units = batches.n_batches + len(hot_ids) * (parts - 1)
     full_schema = out_schema
     if batch_column:
@@ -202,8 +197,9 @@ def fetch_batches(
 
     frame = batches.frame.withColumnRenamed("batch_id", "_fr_batch") if "batch_id" in batches.frame.columns \
         else batches.frame
-    if parts > 1 and split_flag is not None:
-        last = F.when(F.col(split_flag), F.lit(parts - 1)).otherwise(F.lit(0))
+    is_hot = F.col("_fr_batch").isin(hot_ids) if hot_ids else F.lit(False)
+    if selective:
+        last = F.when(is_hot, F.lit(parts - 1)).otherwise(F.lit(0))
         frame = frame.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_fr_sub"))
     elif parts > 1:
         frame = frame.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_fr_sub"))
@@ -212,7 +208,7 @@ def fetch_batches(
     # Dense statement number 0..n_units-1: a batch's parts are consecutive,
     # and every batch after a split one moves up by the extra parts.
     batch = F.col("_fr_batch")
-    if split_flag is not None and parts > 1:
+    if selective:
         earlier = sum((F.when(batch > F.lit(h), F.lit(1)).otherwise(F.lit(0)) for h in hot_ids), F.lit(0))
         unit = batch + F.lit(parts - 1) * earlier.cast("long") + F.col("_fr_sub")
     else:
@@ -222,7 +218,7 @@ def fetch_batches(
         batch.alias("_fr_batch"),
         F.col("_fr_sub"),
         unit.alias("_fr_unit"),
-        (F.col(split_flag) if split_flag is not None else F.lit(parts > 1)).alias("_fr_split"),
+        (is_hot if selective else F.lit(parts > 1)).alias("_fr_split"),
     )
     routed = frame.repartitionById(
         tasks, F.pmod(F.col("_fr_unit"), F.lit(tasks)).cast("int")
