@@ -3,9 +3,12 @@
 ``spark.read.jdbc(url, table, predicates=[...])`` creates one partition per
 predicate, so partition ``i`` is exactly batch ``i``. Predicates are plain
 SQL text, so key values are rendered as escaped literals by the dialect.
-They have to be known on the driver; reads with more key tuples than
-``max_driver_keys`` are refused with a pointer to the connection-factory
-path, where keys stay distributed.
+They have to be known on the driver. A single integer, decimal, date or
+timestamp key found by discovery needs only two values per batch: batches are
+runs of consecutive keys in sort order, so ``k BETWEEN first AND last``
+selects exactly one batch, and such reads have no key limit. Other reads with
+more key tuples than ``max_driver_keys`` are refused with a pointer to the
+connection-factory path, where keys stay distributed.
 
 Catalyst still prunes columns and pushes later simple filters into each
 partition's statement.
@@ -17,7 +20,15 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from ..plans.batching import assign_batches
 from ..plans.spec import ReadSpec
@@ -78,6 +89,30 @@ def count_keys(spark: SparkSession, settings: JdbcSettings, spec: ReadSpec, coun
     return query_frame(spark, settings, sql, spec.prefix_sql)
 
 
+_RANGE_TYPES = (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType)
+
+
+def _range_predicates(batches, name: str, ref: str, dialect) -> tuple[list[str], list[int]]:
+    """One ``BETWEEN`` predicate per batch from its first and last key (one row per batch)."""
+    col = F.col(name)
+    bounds = (
+        batches.frame.groupBy("batch_id")
+        .agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.max(col.isNull().cast("int")).alias("has_null"))
+        .orderBy("batch_id")
+        .collect()
+    )
+    preds, labels = [], []
+    for b in bounds:
+        parts = []
+        if b["lo"] is not None:
+            parts.append(f"{ref} BETWEEN {dialect.literal(b['lo'])} AND {dialect.literal(b['hi'])}")
+        if b["has_null"]:
+            parts.append(f"{ref} IS NULL")
+        preds.append(" OR ".join(parts))
+        labels.append(b["batch_id"])
+    return preds, labels
+
+
 def _key_groups(batches, names, max_keys, count_column=None) -> list[tuple[int, list[tuple], int]]:
     """(batch_id, key tuples, rows) per batch, collected to render literal predicates."""
     if batches.n_keys > max_keys:
@@ -108,6 +143,7 @@ def read_partitioned(
     max_driver_keys: int = MAX_DRIVER_KEYS,
     num_tasks: int | None = None,
     hot_split: tuple[str, int, float] | None = None,
+    range_predicates: bool = False,
 ) -> DataFrame:
     """One JDBC partition per batch (per batch and split part with ``split``).
 
@@ -115,7 +151,8 @@ def read_partitioned(
     discovery and reads only the batches holding a key with at least
     ``min_share`` of all rows as ``m`` partitions. ``num_tasks`` coalesces
     the partitions after the batch label is taken, which caps the number of
-    concurrent connections to the database.
+    concurrent connections to the database. ``range_predicates`` asks for
+    ``BETWEEN`` predicates even below ``max_driver_keys``.
     """
     dialect = settings.sql_dialect()
     quote = dialect.quote
@@ -134,8 +171,15 @@ def read_partitioned(
         found = discover_keys(spark, settings, spec)
     carry = [count_column] if count_column else []
     batches = assign_batches(found, names, spec.set_size, carry=carry)
-    groups = _key_groups(batches, names, max_driver_keys, count_column)
     key_refs = [quote(h) for h in hidden]
+    ranged = (
+        key_frame is None
+        and hot_split is None
+        and len(names) == 1
+        and isinstance(found.schema[names[0]].dataType, _RANGE_TYPES)
+        and (range_predicates or batches.n_keys > max_driver_keys)
+    )
+    groups = [] if ranged else _key_groups(batches, names, max_driver_keys, count_column)
 
     props = settings.properties()
     if spec.prefix_sql and spec.prefix_sql.strip():
@@ -160,6 +204,16 @@ def read_partitioned(
     total = sum(g[2] for g in groups) if count_column else 0
     preds: list[str] = []
     labels: list[int] = []
+    if ranged:
+        preds, labels = _range_predicates(batches, names[0], key_refs[0], dialect)
+        if split is not None:
+            ref, parts = quote("fr_split"), split[1]
+            preds = [
+                f"({p}) AND " + (f"({dialect.mod(ref, parts)} = 0 OR {ref} IS NULL)" if i == 0
+                                 else f"{dialect.mod(ref, parts)} = {i}")
+                for p in preds for i in range(parts)
+            ]
+            labels = [b for b in labels for _ in range(parts)]
     for batch_id, tuples, n_rows in groups:
         pred = dialect.literal_predicate(key_refs, tuples)
         hot = hot_split is None or (count_column and n_rows >= hot_split[2] * total)

@@ -118,8 +118,8 @@ def test_orders_by_priority_from_derby(spark):
     got = df.groupBy("o_orderpriority").agg(F.count("*").alias("n"), money.alias("rev"))
     want = orders.groupBy("o_orderpriority").agg(F.count("*").alias("n"), money.alias("rev"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    # the key set is small; a limit below it refuses the literal path
-    spec = jdbc_reader.ReadSpec.of("orders", ['"o_orderkey"'], key_names=["k"])
+    # composite keys have no range form: above the literal limit the read is refused
+    spec = jdbc_reader.ReadSpec.of("orders", ['"o_orderkey"', '"o_orderpriority"'], key_names=["k", "p"])
     with pytest.raises(ValueError, match="max_driver_keys"):
         jdbc_reader.read_partitioned(spark, settings, spec, max_driver_keys=100)
 
@@ -179,3 +179,24 @@ def test_hot_split_on_jdbc(spark, derby):
     placed = df.select("group_a", F.spark_partition_id().alias("p")).collect()
     assert len({r.p for r in placed if r.group_a == "a"}) == 3
     assert df.groupBy("group_a").agg(F.countDistinct("b").alias("n")).where("n > 1").count() == 0
+
+
+def test_many_numeric_keys_use_range_predicates(spark):
+    from fanread.plans.spec import ReadSpec
+    from fanread.sources import jdbc_reader
+
+    name = "rg" + uuid.uuid4().hex[:8]
+    rows = [(i, (i * 7919) % 500 if i % 13 else None) for i in range(1, 2001)]
+    spark.createDataFrame(rows, "id INT, k BIGINT").write.jdbc(
+        f"jdbc:derby:memory:{name};create=true", "many", properties={"driver": DRIVER}
+    )
+    settings = JdbcSettings(url=f"jdbc:derby:memory:{name}", driver=DRIVER)
+    spec = ReadSpec.of("many", ['"k"'], set_size=7, key_names=["k"])
+    # far more keys than the literal limit: the read switches to ranges
+    df = jdbc_reader.read_partitioned(spark, settings, spec, batch_column="b", max_driver_keys=10)
+    assert df.rdd.getNumPartitions() == -(-501 // 7)
+    assert sorted(r.id for r in df.collect()) == list(range(1, 2001))
+    per_key = df.groupBy("k").agg(F.countDistinct("b").alias("n")).where("n > 1").count()
+    assert per_key == 0
+    sizes = df.groupBy("b").agg(F.countDistinct("k").alias("n")).collect()
+    assert max(r.n for r in sizes) <= 7
