@@ -207,6 +207,7 @@ def read_partitioned(
             batches, connection, spec, out_schema, batch_column=batch_column,
             per_key=per_key, split=split, num_tasks=num_tasks,
             one_task_per_batch=one_task_per_batch,
+            ranges=key_frame is None and _ordered_single_key(found, spec),
         )
     if redistribute:
         df = redistribute_rows(df, redistribute)
@@ -236,10 +237,17 @@ def _read_splitting_hot_batches(
     return dbapi_reader.fetch_batches(
         batches, connection, spec, out_schema, batch_column=batch_column,
         split=(expr, parts), split_batches=hot_ids, num_tasks=num_tasks,
-        one_task_per_batch=one_task_per_batch,
+        one_task_per_batch=one_task_per_batch, ranges=_ordered_single_key(found, spec),
     )
 
 
+def _ordered_single_key(found: DataFrame, spec: ReadSpec) -> bool:
+    """One key whose order is the same everywhere: integers, decimals, dates, timestamps."""
+    if len(spec.names) != 1:
+        return False
+    return isinstance(found.schema[spec.names[0]].dataType, jdbc_reader._RANGE_TYPES)
+
+
 def read_keys(
     spark: SparkSession,
     connection: Connection,

@@ -162,6 +162,7 @@ def fetch_batches(
     num_tasks: int | None = None,
     one_task_per_batch: bool = False,
     split_batches: Sequence[int] | None = None,
+    ranges: bool = False,
 ) -> DataFrame:
     """One statement per key batch (or per batch and split part), run in Spark tasks.
 
@@ -172,6 +173,9 @@ def fetch_batches(
     another on one connection; ``num_tasks`` sets another cap and
     ``one_task_per_batch`` gives every statement a task of its own. With
     ``split_batches`` (a short list of batch ids) only those batches are split.
+    ``ranges`` binds ``key BETWEEN first AND last`` for each batch of a single
+    ordered key found by discovery (a batch is a run of consecutive keys), in
+    place of an ``IN`` list of all its keys.
     """
     spark = batches.frame.sparkSession
     names = list(spec.names)
@@ -231,7 +235,17 @@ def fetch_batches(
     add_batch = bool(batch_column)
 
     def statement(tuples: list[tuple], sub: int, is_split: bool) -> tuple[str, list[Any]]:
-        pred, params = dialect.bound_predicate(key_exprs, tuples)
+        if ranges:
+            values = [t[0] for t in tuples if t[0] is not None]
+            parts_, params = [], []
+            if values:
+                parts_.append(f"{key_exprs[0]} BETWEEN ? AND ?")
+                params = [min(values), max(values)]
+            if len(values) < len(tuples):
+                parts_.append(f"{key_exprs[0]} IS NULL")
+            pred = " OR ".join(parts_)
+        else:
+            pred, params = dialect.bound_predicate(key_exprs, tuples)
         if split_expr is not None and is_split:
             part = f"{dialect.mod(split_expr, parts)} = {sub}"
             if sub == 0:
