@@ -175,3 +175,10 @@ def test_keep_key_tuples_matches_brute_force(spark):
     got = sorted(r.id for r in keep_key_tuples(df, keys, ["book", "period"]).collect())
     brute = sorted(i for i, b, p in rows if any(b == wb and p == wp for wb, wp in wanted))
     assert got == brute == [2, 4, 6]
+
+
+def test_multiset_diff_of_equal_reads_is_empty_with_its_columns(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "id INT, v STRING")
+    b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "id INT, v STRING")
+    out = multiset_diff(a, b, "a", "b")
+    assert out.columns == ["side", "id", "v"] and out.count() == 0
