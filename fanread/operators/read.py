@@ -143,6 +143,7 @@ def read_partitioned(
     discovery_split: tuple[str, int] | None = None,
     key_schema: StructType | str | None = None,
     hot_split: tuple[str, int, float] | None = None,
+    range_predicates: bool = False,
 ) -> DataFrame:
     """Read ``source`` with one statement per batch of distinct key tuples.
 
@@ -176,6 +177,9 @@ def read_partitioned(
                   and batches holding a key with at least ``min_share`` of
                   all rows are read as ``m`` statements on ``MOD(expr, m)``;
                   other batches stay single statements.
+    range_predicates: on JDBC, use one ``BETWEEN`` range per batch for a
+                  single integer, decimal, date or timestamp key even below
+                  ``max_driver_keys`` (connection factories always do).
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
@@ -183,7 +187,7 @@ def read_partitioned(
         df = jdbc_reader.read_partitioned(
             spark, connection, spec, schema=declared, batch_column=batch_column,
             per_key=per_key, key_frame=key_frame, split=split, num_tasks=num_tasks,
-            hot_split=hot_split,
+            hot_split=hot_split, range_predicates=range_predicates,
         )
     else:
         if hot_split is not None:

@@ -200,3 +200,14 @@ def test_many_numeric_keys_use_range_predicates(spark):
     assert per_key == 0
     sizes = df.groupBy("b").agg(F.countDistinct("k").alias("n")).collect()
     assert max(r.n for r in sizes) <= 7
+
+
+def test_range_predicates_on_request(spark, derby):
+    df = read_partitioned(
+        spark, derby, "partitions", ['"group_b"'], key_names=["group_b"], set_size=2,
+        batch_column="b", range_predicates=True,
+    )
+    # keys NULL, 0, 1, 2 -> batches {NULL, 0} and {1, 2}
+    assert df.rdd.getNumPartitions() == 2 and df.count() == 22
+    got = {r.group_b: r.b for r in df.select("group_b", "b").distinct().collect()}
+    assert got == {None: 0, 0: 0, 1: 1, 2: 1}
