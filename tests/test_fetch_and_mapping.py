@@ -102,3 +102,12 @@ def test_python_row_mapper_is_one_to_one(spark, duck):
 
     with pytest.raises(Exception, match="one to one"):
         map_rows(rows, drop_rows, "id INT, group_a STRING").collect()
+
+
+def test_builder_passes_further_options(spark, duck):
+    read = (
+        PartitionedRead().with_source("partitions").with_keys("group_a").with_connection_factory(duck)
+        .with_options(one_task_per_batch=True).with_options(hot_split=("id", 2, 0.9))
+    )
+    df = read.load(spark)
+    assert df.count() == 20 and df.rdd.getNumPartitions() == 4
