@@ -63,12 +63,25 @@ def execute_arrow(
             if not rows:
                 break
             columns = list(zip(*rows))
-            arrays = [pa.array(list(c), type=f.type) for c, f in zip(columns, target)]
+            arrays = [_column(list(c), f.type) for c, f in zip(columns, target)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
     finally:
         cur.close()
 
 
+def _column(values: list, arrow_type: pa.DataType) -> pa.Array:
+    """Values as returned by the driver, in the declared type (cast when the driver's type differs)."""
+    try:
+        return pa.array(values, type=arrow_type)
+    except (pa.ArrowInvalid, pa.ArrowTypeError, TypeError):
+        if pa.types.is_decimal(arrow_type):
+            import decimal
+
+            values = [None if v is None else decimal.Decimal(str(v)) for v in values]
+            return pa.array(values, type=arrow_type)
+        return pa.array(values).cast(arrow_type)
+
+
 def probe_arrow_schema(conn: Any, sql: str) -> pa.Schema | None:
     """Arrow schema of a zero-row statement, or ``None`` if the driver cannot say."""
     if _is_duckdb(conn):

@@ -111,3 +111,12 @@ def test_builder_passes_further_options(spark, duck):
     )
     df = read.load(spark)
     assert df.count() == 20 and df.rdd.getNumPartitions() == 4
+
+
+def test_declared_types_differing_from_the_driver(spark, lite):
+    df = read_partitioned(
+        spark, lite, "partitions", "group_a", schema="id BIGINT, group_a STRING, group_b INT, value DECIMAL(10,2)",
+        key_frame=spark.createDataFrame([("a",), ("d",)], "group_a STRING"),
+    )
+    got = sorted((r.id, str(r.value)) for r in df.collect())
+    assert got[0] == (1, "0.50") and got[-1] == (20, "10.00") and len(got) == 10
