@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +82,30 @@ def _settled(pairs: DataFrame) -> tuple[DataFrame, tuple]:
 def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``rows`` rows; else as it is, for a shuffled join."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def maybe_among(df: DataFrame, column: str, keys: DataFrame, bits: int = 1 << 23) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among ``keys``, without a shuffle of ``df``.
+
+    The keys set bits in a bitmap of fixed size, at most ``bits`` / 64 rows to
+    broadcast; few keys leave few rows that are not among them. Join the result
+    with the keys to be sure.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(bits))
+    marks = keys.select(place.alias("at")).groupBy(F.expr("at div 64").alias("word"))
+    marks = marks.agg(F.bit_or(F.expr("shiftleft(1L, CAST(at % 64 AS INT))")).alias("marks"))
+    placed = df.withColumn("at", place).withColumn("word", F.expr("at div 64")).join(F.broadcast(marks), "word")
+    return placed.where(F.expr("getbit(marks, CAST(at % 64 AS INT)) = 1")).select(*df.columns)
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[list[dict]]:
+    """Successive rows with the same key, from batches that are sorted by it."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if held and any(row[k] != held[0][k] for k in key):
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanread.llm.tables import components, materialize, table
+from fanread.llm.tables import components, materialize, runs, table
 
 TABLES = 14
 PROJECTIONS = 6
@@ -24,6 +24,8 @@ PROJECTIONS = 6
 STEP = 1.0
 #: Buckets are compared in blocks of about this many vectors.
 BLOCK = 1000
+#: A pair of blocks (i, j) of one bucket.
+PAIR = ("table", "bucket", "label", "i", "j")
 
 
 def hasher(tables: int, projections: int, step: float, seed: int = 11):
@@ -90,28 +92,14 @@ def compare(rows: list[dict], cosine: float) -> tuple[list[int], list[int], list
 
 
 def comparer(cosine: float):
-    """A function for mapInArrow over rows sorted by bucket and pair of blocks."""
+    """A function for mapInArrow over rows sorted by PAIR."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, at = [], None
-
-        def out(found: list[tuple[list[int], list[int], list[int]]]) -> pa.RecordBatch:
-            columns = [[x for f in found for x in f[k]] for k in range(3)]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "links", "root"])
-
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                key = row["table"], row["bucket"], row["label"], row["i"], row["j"]
-                if key != at and held:
-                    if len(held) > 1:
-                        found.append(compare(held, cosine))
-                    held = []
-                at = key
-                held.append(row)
-            yield out(found)
-        if len(held) > 1:
-            yield out([compare(held, cosine)])
+        for rows in runs(batches, PAIR):
+            if len(rows) > 1:
+                node, links, root = compare(rows, cosine)
+                if node:
+                    yield pa.RecordBatch.from_pydict({"node": node, "links": links, "root": root})
 
     return run
 
@@ -140,8 +128,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, tables: int = TABLES,
     entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     entries = entries.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks")
-    key = ["table", "bucket", "label", "i", "j"]
-    found = materialize(entries.repartition(*key).sortWithinPartitions(*key).mapInArrow(comparer(cosine), "node long, links long, root long"))
+    found = materialize(entries.repartition(*PAIR).sortWithinPartitions(*PAIR).mapInArrow(comparer(cosine), "node long, links long, root long"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
