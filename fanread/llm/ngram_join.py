@@ -85,8 +85,8 @@ def signer(counts, percent: int):
                 order = np.lexsort((found, counts.value[(found % COUNTERS).astype(np.int64)]))
                 first.append(found[order[: early(len(found), percent)]].view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "early"],
+                [batch.column("doc_id"), batch.column("version"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                ["doc_id", "version", "n_shingles", "node", "early"],
             )
 
     return run
@@ -157,17 +157,19 @@ def linker(percent: int):
 def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups ``documents`` (doc_id, text) that are linked by shingle similarity, directly or through others.
 
-    Returns one row per document: doc_id, n_shingles and component_id, the
-    smallest doc_id that it reaches. Equal sets are compared once. Null texts
+    Returns one row per document: doc_id, version (a hash of the text),
+    n_shingles, component_id (the smallest doc_id that it reaches) and
+    is_first, true for one text of each component, however often it is
+    repeated. Equal sets are compared once. Null texts
     and texts without words have an empty set and link with nothing; a row
     without a doc_id has no component and links with nothing.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
     counts = np.zeros(COUNTERS, np.int64)
     for bucket, n in texts.select("text").mapInArrow(counter(), "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
         counts[bucket] = n
-    signed = materialize(texts.mapInArrow(signer(spark.sparkContext.broadcast(counts), percent), "doc_id long, n_shingles long, node long, early array<long>"))
+    signed = materialize(texts.mapInArrow(signer(spark.sparkContext.broadcast(counts), percent), "doc_id long, version long, n_shingles long, node long, early array<long>"))
     known = signed.where("doc_id IS NOT NULL AND node IS NOT NULL")
 
     # Documents that share an early shingle meet in the group of the one with the smallest fingerprint.
@@ -175,9 +177,9 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
     members = materialize(postings.join(shared, "shingle").select("leader", "node").distinct())
 
-    first = known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
+    first = known.groupBy("node").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.first("n_shingles").alias("size"))
     wanted = materialize(first.join(members.select("node").distinct(), "node"))
-    sets = maybe_among(texts, "doc_id", wanted.select(F.col("first_id").alias("doc_id"))).select("text").mapInArrow(setter, "node long, shingles binary")
+    sets = maybe_among(texts, "doc_id", wanted.select("first.doc_id")).select("text").mapInArrow(setter, "node long, shingles binary")
     sets = materialize(sets.dropDuplicates(["node"]))
     blocks = members.join(wanted, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     entries = members.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -186,12 +188,19 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     edges = entries.repartition(*PAIR).sortWithinPartitions(*PAIR).mapInArrow(linker(percent), "a long, b long")
 
     parts = components(edges)
-    parts = materialize(first.select("node", "first_id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    least = parts.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = parts.join(least, "component").select("node", "component_id")
-    return signed.select("doc_id", "n_shingles", "node").join(found, "node", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    parts = materialize(first.select("node", "first").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    found = parts.join(parts.groupBy("component").agg(F.min("first").alias("least")), "component").select("node", "least")
+    out = signed.select("doc_id", "version", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")).join(found, "node", "left")
+    alone = F.col("least").isNull()
+    return out.select(
+        "doc_id",
+        "version",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        (alone | (F.struct("doc_id", "version") == F.col("least"))).alias("is_first"),
+    )
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return group_similar(table(spark, sf_dir, "documents"))
+    return group_similar(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
