@@ -10,6 +10,7 @@ each of which returns only a forest that connects the linked documents.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,10 @@ from fanread.llm.vector_dedup import forest
 WORDS = 5
 #: Similarity in per cent from which documents link.
 PERCENT = 80
-#: Shingle counts are kept for this many hash buckets, whatever the number of documents.
-COUNTERS = 1 << 16
+#: Documents are counted for this many hash buckets of shingles, whatever their number; counts end at 255.
+COUNTERS = 1 << 24
+#: The counters are added up in this many parts.
+PARTS = 64
 #: Multipliers that put shingles in further orders.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Groups are compared in blocks of about this many shingles.
@@ -54,18 +57,26 @@ def early(size: int, percent: int) -> int:
     return size - (percent * size + 99) // 100 + 1
 
 
-def counter():
-    """A function for mapInArrow: documents by hash bucket of their shingles."""
+def counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow: how many documents have a shingle in each hash bucket, compressed in PARTS."""
+    counts = np.zeros(COUNTERS, np.uint8)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            at = shingles(text) % COUNTERS
+            counts[at] += counts[at] < 255
+    packed = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, PARTS)]
+    yield pa.RecordBatch.from_pydict({"part": list(range(PARTS)), "counts": packed})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                counts += np.bincount((shingles(text) % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        there = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"bucket": there, "n": counts[there]})
 
-    return run
+def adder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow: the sum of the counts of each part that the task gets."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+            counts = np.frombuffer(zlib.decompress(packed), np.uint8)
+            sums[part] = np.minimum(sums.get(part, np.uint16(0)) + counts.astype(np.uint16), 255).astype(np.uint16)
+    packed = [zlib.compress(c.astype(np.uint8).tobytes(), 1) for c in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(packed, pa.binary())], ["part", "counts"])
 
 
 def fingerprint(found: np.ndarray) -> int:
@@ -166,21 +177,21 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    counts = np.zeros(COUNTERS, np.int64)
-    for bucket, n in texts.select("text").mapInArrow(counter(), "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = n
+    counted = texts.select("text").mapInArrow(counter, "part long, counts binary").repartition("part").mapInArrow(adder, "part long, counts binary")
+    parts = {r["part"]: np.frombuffer(zlib.decompress(r["counts"]), np.uint8) for r in counted.collect()}
+    counts = np.concatenate([parts[k] for k in range(PARTS)]) if parts else np.zeros(COUNTERS, np.uint8)
     signed = materialize(texts.mapInArrow(signer(spark.sparkContext.broadcast(counts), percent), "doc_id long, version long, n_shingles long, node long, early array<long>"))
     known = signed.where("doc_id IS NOT NULL AND node IS NOT NULL")
 
     # Documents that share an early shingle meet in the group of the one with the smallest fingerprint.
-    postings = known.select("node", F.explode("early").alias("shingle"))
+    # A shingle has one row for each document at most, a small part of all rows, so one shuffle by shingle serves both uses.
+    postings = known.select("node", F.explode("early").alias("shingle")).repartition("shingle")
     shared = postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
     members = materialize(postings.join(shared, "shingle").select("leader", "node").distinct())
 
     first = known.groupBy("node").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.first("n_shingles").alias("size"))
     wanted = materialize(first.join(members.select("node").distinct(), "node"))
     sets = maybe_among(texts, "doc_id", wanted.select("first.doc_id")).select("text").mapInArrow(setter, "node long, shingles binary")
-    sets = materialize(sets.dropDuplicates(["node"]))
     blocks = members.join(wanted, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     entries = members.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
