@@ -29,6 +29,8 @@ PERCENT = 80
 COUNTERS = 1 << 24
 #: The counters are added up in this many parts.
 PARTS = 64
+#: Linked sets must have one early shingle in common for each so many shingles, and one more.
+COMMON = 20
 #: Multipliers that put shingles in further orders.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Groups are compared in blocks of about this many shingles.
@@ -52,9 +54,9 @@ def shingles(text: str | None, n: int = WORDS) -> np.ndarray:
     return np.unique(out)
 
 
-def early(size: int, percent: int) -> int:
-    """How many first shingles must include a common one."""
-    return size - (percent * size + 99) // 100 + 1
+def early(size: int, percent: int, common: int = 1) -> int:
+    """How many first shingles must include ``common`` ones that the other set has among its first."""
+    return min(size, size - (percent * size + 99) // 100 + common)
 
 
 def counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,7 @@ def signer(counts, percent: int):
                 size.append(len(found))
                 node.append(fingerprint(found) if len(found) else None)
                 order = np.lexsort((found, counts.value[(found % COUNTERS).astype(np.int64)]))
-                first.append(found[order[: early(len(found), percent)]].view(np.int64) if len(found) else None)
+                first.append(found[order[: early(len(found), percent, 1 + len(found) // COMMON)]].view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("version"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
                 ["doc_id", "version", "n_shingles", "node", "early"],
@@ -187,9 +189,14 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     # A shingle has one row for each document at most, a small part of all rows, so one shuffle by shingle serves both uses.
     postings = known.select("node", F.explode("early").alias("shingle")).repartition("shingle")
     shared = postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
-    members = materialize(postings.join(shared, "shingle").select("leader", "node").distinct())
-
+    met = postings.join(shared, "shingle").select("shingle", "leader", "node").distinct()
+    met = materialize(met.groupBy("leader", "node").agg(F.count("*").alias("n")))
     first = known.groupBy("node").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.first("n_shingles").alias("size"))
+    # The other set may be smaller, and then fewer common shingles are certain.
+    enough = F.col("n") >= 1 + F.floor(F.lit(percent) * F.col("size") / (100 * COMMON))
+    able = met.groupBy("node").agg(F.sum("n").alias("n")).join(first.select("node", "size"), "node").where(enough).select("node")
+    members = materialize(met.join(able, "node").select("leader", "node"))
+
     wanted = materialize(first.join(members.select("node").distinct(), "node"))
     sets = maybe_among(texts, "doc_id", wanted.select("first.doc_id")).select("text").mapInArrow(setter, "node long, shingles binary")
     blocks = members.join(wanted, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
