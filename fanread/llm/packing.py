@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,26 +34,35 @@ REMEMBERED = 600_000
 class WordIds(dict):
     """Ids of white-space separated words, as little-endian bytes, worked out once for each word.
 
-    A tokenizer that splits at white space first gives a text the ids of its
+    A byte-level tokenizer that lower-cases and splits at white space gives a text the ids of its
     words in turn. Lower-cased ASCII and a final comma or full stop after a
     letter leave the ids as they are, which keeps the number of words down.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in b",." and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = self.whole(word.decode())
+            text = word.decode()
+            # A run of lower-case letters is one unit for the model; the steps before it change nothing but its bytes' names.
+            plain = text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+            ids = self.letters(text) if plain else self.whole(text)
         self[word] = ids
         return ids
 
+    def letters(self, text: str) -> bytes:
+        named = text if text.isascii() else self.names.pre_tokenize_str(text)[0][0]
+        return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+
     def whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
