@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -94,7 +95,7 @@ def encode_words(found: DataFrame, pieces: DataFrame, longest: int) -> DataFrame
 class Dictionary(dict):
     """Ids of words as bytes; words that it lacks are encoded and kept until there are too many."""
 
-    def __init__(self, known: dict[str, bytes], model: str, most: int = 600_000):
+    def __init__(self, known: dict[str, bytes], model: str, most: int = 400_000):
         super().__init__(known)
         self.known, self.model, self.most = known, load(model), most
 
@@ -107,11 +108,18 @@ class Dictionary(dict):
         return ids
 
 
-def encoder(known, model: str):
+#: The dictionary that the worker used last, by a number that each call of encode has of its own.
+_last: dict[int, Dictionary] = {}
+
+
+def encoder(known, number: int, model: str):
     """A function for mapInArrow: the ids of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = Dictionary(known.value, model)
+        if number not in _last:
+            _last.clear()
+            _last[number] = Dictionary(known.value, model)
+        ids = _last[number]
         for batch in batches:
             found = [b"".join(map(ids.__getitem__, words(text))) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
@@ -141,7 +149,7 @@ def encode(documents: DataFrame, model: str, frequent: int = FREQUENT) -> DataFr
     rest = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
     rows = documents.select(F.struct(*rest).alias("row"), "text")
     out = T.StructType().add(rows.schema["row"]).add("token_ids", T.ArrayType(T.IntegerType()))
-    return rows.mapInArrow(encoder(spark.sparkContext.broadcast(known), model), out)
+    return rows.mapInArrow(encoder(spark.sparkContext.broadcast(known), uuid.uuid4().int, model), out)
 
 
 def decoder(model: str):
@@ -150,7 +158,7 @@ def decoder(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load(model)
         for batch in batches:
-            texts = [loaded.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]
+            texts = [loaded.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("token_ids"), pa.array(texts, pa.string())], ["row", "token_ids", "text"])
 
     return run
