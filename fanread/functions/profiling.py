@@ -12,6 +12,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanread.plans.batching import materialize
+
 
 def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
     """Estimated number of distinct non-NULL values per column, in one pass.
@@ -37,6 +39,7 @@ def heavy_keys(counts: DataFrame, keys: Sequence[str], min_share: float = 0.05)
     sum (a single number brought to the driver), so the result is exact
     whenever the counts are. At most ``1 / min_share`` keys can qualify.
     """
+    counts = materialize(counts)  # read twice, counted once
     total = counts.agg(F.sum("n_rows").alias("t")).first()["t"] or 0
     if total == 0:
         return counts.select(*keys, F.lit(0.0).alias("share_estimate")).limit(0)

@@ -100,9 +100,10 @@ def plan_batches(
     where: str | None = None,
     prefix_sql: str | None = None,
     key_names: Sequence[str] | None = None,
+    split: tuple[str, int] | None = None,
 ) -> Batches:
     spec = validate_all(_spec(source, keys, set_size, None, where, prefix_sql, key_names), connection)
-    found = discover_keys(spark, connection, source, keys, where=where, prefix_sql=prefix_sql, key_names=key_names)
+    found = discover_keys(spark, connection, source, keys, where=where, prefix_sql=prefix_sql, key_names=key_names, split=split)
     return assign_batches(found, spec.names, set_size)
 
 
@@ -115,9 +116,13 @@ def partition_plan(
     set_size: int = 1,
     where: str | None = None,
     prefix_sql: str | None = None,
+    split: tuple[str, int] | None = None,
 ) -> DataFrame:
-    """The read plan: one row per fetch with ``batch_id`` and ``n_keys`` it serves."""
-    batches = plan_batches(spark, connection, source, keys, set_size=set_size, where=where, prefix_sql=prefix_sql)
+    """The read plan: one row per fetch with ``batch_id`` and ``n_keys`` it serves.
+
+    ``split=(int_expr, m)`` discovers the keys with ``m`` parallel statements.
+    """
+    batches = plan_batches(spark, connection, source, keys, set_size=set_size, where=where, prefix_sql=prefix_sql, split=split)
     return plan_summary(batches)
 
 
@@ -183,7 +188,11 @@ def read_partitioned(
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
+    if per_key and (split is not None or hot_split is not None):
+        raise ValueError("a select list per key needs all rows of a key in one statement; give neither split nor hot_split")
     if isinstance(connection, JdbcSettings):
+        if discovery_split is not None or key_schema is not None or one_task_per_batch:
+            raise ValueError("discovery_split, key_schema and one_task_per_batch need a ConnectionFactory")
         df = jdbc_reader.read_partitioned(
             spark, connection, spec, schema=declared, batch_column=batch_column,
             per_key=per_key, key_frame=key_frame, split=split, num_tasks=num_tasks,

@@ -36,6 +36,7 @@ def _conform(batch: pa.RecordBatch, target: pa.Schema | None) -> pa.RecordBatch:
         return batch
     if batch.schema.equals(target):
         return batch
+    _same_width(batch.num_columns, target)
     arrays = []
     for i, f in enumerate(target):
         col = batch.column(i)
@@ -43,6 +44,11 @@ def _conform(batch: pa.RecordBatch, target: pa.Schema | None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=target)
 
 
+def _same_width(columns: int, target: pa.Schema) -> None:
+    if columns != len(target):
+        raise ValueError(f"the declared schema has {len(target)} columns, the result has {columns}")
+
+
 def execute_arrow(
     conn: Any, sql: str, params: Sequence[Any], target: pa.Schema | None
 ) -> Iterator[pa.RecordBatch]:
@@ -63,6 +69,7 @@ def execute_arrow(
             if not rows:
                 break
             columns = list(zip(*rows))
+            _same_width(len(columns), target)
             arrays = [_column(list(c), f.type) for c, f in zip(columns, target)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
     finally:

@@ -179,7 +179,8 @@ def fetch_batches(
     """
     spark = batches.frame.sparkSession
     names = list(spec.names)
-    key_exprs = list(spec.keys)
+    # In parentheses, so that a comparison used as a key stays one operand.
+    key_exprs = [f"({k})" for k in spec.keys]
     dialect = factory.dialect
     quote = dialect.quote
     parts = split[1] if split else 1

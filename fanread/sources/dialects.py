@@ -187,7 +187,8 @@ class DerbyDialect(Dialect):
 
     def equals_literal(self, expr: str, value: Any) -> str:
         if isinstance(value, str):
-            return f"{expr} = {self.literal(value)} AND LENGTH({expr}) = {len(value)}"
+            utf16_length = len(value.encode("utf-16-le", "surrogatepass")) // 2
+            return f"{expr} = {self.literal(value)} AND LENGTH({expr}) = {utf16_length}"
         return super().equals_literal(expr, value)
 
     def needs_exact_string_guard(self, tuples: Sequence[tuple]) -> bool:
@@ -198,6 +199,16 @@ class DerbyDialect(Dialect):
         return list(key_exprs) + [f"LENGTH({k})" for k in key_exprs]
 
 
+class MySQLDialect(Dialect):
+    """MySQL and MariaDB, where double quotes make a string and backticks a name."""
+
+    name = "mysql"
+    backslash_escapes = True
+
+    def quote(self, name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+
 def dialect_for_url(url: str) -> Dialect:
     lowered = url.lower()
     if lowered.startswith("jdbc:derby:"):
@@ -207,7 +218,5 @@ def dialect_for_url(url: str) -> Dialect:
     if lowered.startswith("jdbc:duckdb:"):
         return DuckDBDialect()
     if lowered.startswith("jdbc:mysql:") or lowered.startswith("jdbc:mariadb:"):
-        d = Dialect()
-        d.backslash_escapes = True
-        return d
+        return MySQLDialect()
     return Dialect()

@@ -113,8 +113,8 @@ def _range_predicates(batches, name: str, ref: str, dialect) -> tuple[list[str],
     return preds, labels
 
 
-def _key_groups(batches, names, max_keys, count_column=None) -> list[tuple[int, list[tuple], int]]:
-    """(batch_id, key tuples, rows) per batch, collected to render literal predicates."""
+def _key_groups(batches, names, max_keys, count_column=None) -> list[tuple[int, list[tuple], int, int]]:
+    """(batch_id, key tuples, rows of the largest key, rows) per batch, collected to render literal predicates."""
     if batches.n_keys > max_keys:
         raise ValueError(
             f"{batches.n_keys} key tuples exceed max_driver_keys={max_keys} for a JDBC read; "
@@ -125,8 +125,8 @@ def _key_groups(batches, names, max_keys, count_column=None) -> list[tuple[int,
     for batch_id, group in groupby(rows, key=lambda r: r["batch_id"]):
         group = list(group)
         tuples = [tuple(r[n] for n in names) for r in group]
-        n_rows = max((r[count_column] or 0) for r in group) if count_column else 0
-        groups.append((batch_id, tuples, n_rows))
+        counts = [r[count_column] or 0 for r in group] if count_column else [0]
+        groups.append((batch_id, tuples, max(counts), sum(counts)))
     return groups
 
 
@@ -201,7 +201,7 @@ def read_partitioned(
         inner = f"SELECT {spec.select_list}, {keys_sql}{split_sql} FROM {spec.source}{where}"
     table = f"({inner}) fanread_q"
 
-    total = sum(g[2] for g in groups) if count_column else 0
+    total = sum(g[3] for g in groups) if count_column else 0
     preds: list[str] = []
     labels: list[int] = []
     if ranged:
@@ -214,7 +214,7 @@ def read_partitioned(
                 for p in preds for i in range(parts)
             ]
             labels = [b for b in labels for _ in range(parts)]
-    for batch_id, tuples, n_rows in groups:
+    for batch_id, tuples, n_rows, _ in groups:
         pred = dialect.literal_predicate(key_refs, tuples)
         hot = hot_split is None or (count_column and n_rows >= hot_split[2] * total)
         if split is None or not hot:

@@ -64,3 +64,16 @@ def test_derby_compares_strings_with_their_length():
     d = DerbyDialect()
     assert d.literal_predicate(["k"], [("a ",), (None,)]) == "(k = 'a ' AND LENGTH(k) = 2) OR (k IS NULL)"
     assert d.literal_predicate(["k"], [(1,), (2,)]) == "k IN (1, 2)"
+
+
+def test_mysql_quotes_names_with_backticks():
+    from fanread.sources.dialects import dialect_for_url
+
+    mysql = dialect_for_url("jdbc:mysql://host/db")
+    assert mysql.literal_predicate([mysql.quote("a`b")], [("x\\",)]) == "`a``b` IN ('x\\\\')"
+
+
+def test_derby_compares_text_length_in_utf16_units():
+    from fanread.sources.dialects import DerbyDialect
+
+    assert DerbyDialect().equals_literal("k", "a🙂").endswith("LENGTH(k) = 3")

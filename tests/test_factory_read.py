@@ -215,3 +215,21 @@ def test_hot_split_spreads_statements_evenly(spark, db):
     sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
     assert sorted(sizes) == [1] * 20 + [40, 40, 50, 50]
     same_multiset(df.drop("b"), plain(spark, db, "skewed"))
+
+
+@pytest.mark.parametrize("keys", [["value > 5"], ["group_a", "value > 5"]])
+def test_comparison_as_a_key(spark, db, keys):
+    names = [f"k{i}" for i in range(len(keys))]
+    df = read_partitioned(spark, db, "partitions", keys, key_names=names, set_size=2)
+    same_multiset(df, plain(spark, db, "partitions"))
+
+
+def test_declared_schema_must_have_all_columns(spark, db):
+    with pytest.raises(Exception, match="declared schema has 2 columns, the result has 4"):
+        read_partitioned(spark, db, "partitions", "group_a", schema="id int, group_a string").collect()
+
+
+@pytest.mark.parametrize("option", [{"split": ("id", 2)}, {"hot_split": ("id", 2, 0.1)}])
+def test_per_key_select_refuses_to_be_split(spark, db, option):
+    with pytest.raises(ValueError, match="per key"):
+        aggregate_partitions(spark, db, "partitions", "group_a", "COUNT(*) AS n", **option)

@@ -115,6 +115,7 @@ def test_spec_batch_extract_runs_valid_specs_only(spark, duck, scratch):
     out = {r.spec_id: r for r in spec_batch_extract(spark, specs, {"main": duck}, scratch).collect()}
     assert out[1].status == "written" and out[1].n_rows == 20
     assert out[2].status == "invalid" and out[3].status == "failed"
+    assert "no_such_table" in out[3].reason and out[3].path is None
 
 
 def test_incremental_and_snapshot_extracts(spark, duck):
@@ -182,3 +183,11 @@ def test_multiset_diff_of_equal_reads_is_empty_with_its_columns(spark):
     b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "id INT, v STRING")
     out = multiset_diff(a, b, "a", "b")
     assert out.columns == ["side", "id", "v"] and out.count() == 0
+
+
+def test_reconciliation_sees_a_value_that_moved_between_null_columns(spark):
+    from fanread.functions.reconcile import multiset_diff
+
+    left = spark.createDataFrame([(1, None, "x")], "id int, memo string, ref string")
+    right = spark.createDataFrame([(1, "x", None)], "id int, memo string, ref string")
+    assert sorted(r["side"] for r in multiset_diff(left, right).collect()) == ["left", "right"]
