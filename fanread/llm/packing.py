@@ -28,7 +28,7 @@ SEQUENCE = 4096
 #: Id that ends every document.
 END = 1
 #: Words whose ids a worker remembers between batches.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 
 
 class WordIds(dict):
