@@ -63,7 +63,8 @@ def execute_arrow(
         raise ValueError("this connection cannot report types; declare the output schema")
     cur = conn.cursor()
     try:
-        cur.execute(sql, list(params))
+        # Without values, some drivers take per cent signs as they are only if no list is given.
+        cur.execute(sql, list(params)) if params else cur.execute(sql)
         while True:
             rows = cur.fetchmany(FETCH_ROWS)
             if not rows:

@@ -46,12 +46,34 @@ class JdbcSettings:
         return self.dialect or dialect_for_url(self.url)
 
 
+#: Stands for a bound value until the driver's own placeholder replaces it; no SQL text can hold it.
+MARK = "\x00"
+
+
+def placeholders(sql: str, paramstyle: str) -> str:
+    """``sql`` with a driver's placeholders for the values marked by MARK, which are bound by position."""
+    if paramstyle == "qmark":
+        return sql.replace(MARK, "?")
+    if paramstyle in ("format", "pyformat"):
+        # These drivers read every other per cent sign as the start of a placeholder unless it is doubled.
+        return sql.replace("%", "%%").replace(MARK, "%s")
+    if paramstyle in ("numeric", "named"):
+        first, *rest = sql.split(MARK)
+        return first + "".join(f":{i}{text}" for i, text in enumerate(rest, 1))
+    raise ValueError(f"unknown paramstyle {paramstyle!r}")
+
+
 @dataclass(frozen=True)
 class ConnectionFactory:
     """A picklable ``connect()`` that each task calls to open its own connection."""
 
     connect: Callable[[], Any]
     dialect: Dialect = field(default_factory=DuckDBDialect)
+    #: How the driver marks bound values: the ``paramstyle`` of its module.
+    paramstyle: str = "qmark"
+
+    def __post_init__(self) -> None:
+        placeholders("", self.paramstyle)
 
     def sql_dialect(self) -> Dialect:
         return self.dialect

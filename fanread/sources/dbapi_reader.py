@@ -27,7 +27,7 @@ from .arrow_io import (
     spark_to_arrow,
     with_column,
 )
-from .connections import ConnectionFactory
+from .connections import MARK, ConnectionFactory, placeholders
 
 
 def probe_schema(factory: ConnectionFactory, sql: str) -> StructType:
@@ -232,6 +232,7 @@ def fetch_batches(
     data_target = spark_to_arrow(out_schema)
     full_target = spark_to_arrow(full_schema)
     connect = factory.connect
+    paramstyle = factory.paramstyle
     split_expr = split[0] if split else None
     add_batch = bool(batch_column)
 
@@ -240,19 +241,20 @@ def fetch_batches(
             values = [t[0] for t in tuples if t[0] is not None]
             parts_, params = [], []
             if values:
-                parts_.append(f"{key_exprs[0]} BETWEEN ? AND ?")
+                parts_.append(f"{key_exprs[0]} BETWEEN {MARK} AND {MARK}")
                 params = [min(values), max(values)]
             if len(values) < len(tuples):
                 parts_.append(f"{key_exprs[0]} IS NULL")
             pred = " OR ".join(parts_)
         else:
-            pred, params = dialect.bound_predicate(key_exprs, tuples)
+            pred, params = dialect.bound_predicate(key_exprs, tuples, MARK)
         if split_expr is not None and is_split:
             part = f"{dialect.mod(split_expr, parts)} = {sub}"
             if sub == 0:
                 part = f"({part} OR ({split_expr}) IS NULL)"
             pred = f"({pred}) AND {part}"
-        return fetch_sql(spec, pred, quote, per_key=per_key), params
+        sql = fetch_sql(spec, pred, quote, per_key=per_key)
+        return (placeholders(sql, paramstyle) if params else sql), [dialect.bindable(v) for v in params]
 
     def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conn = None

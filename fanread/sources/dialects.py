@@ -34,10 +34,14 @@ class Dialect:
         return f"MOD(MOD({expr}, {m}) + {m}, {m})"
 
     # -------------------------------------------------------- bound values
+    def bindable(self, value: Any) -> Any:
+        """A key value in a form that the database's driver can bind."""
+        return value
+
     def bound_predicate(
-        self, key_exprs: Sequence[str], tuples: Sequence[tuple]
+        self, key_exprs: Sequence[str], tuples: Sequence[tuple], mark: str = "?"
     ) -> tuple[str, list[Any]]:
-        """Predicate true for rows equal to any of ``tuples``, with ``?`` placeholders.
+        """Predicate true for rows equal to any of ``tuples``, with ``mark`` for each bound value.
 
         One key: ``k IN (?, ...)`` plus ``k IS NULL`` when the batch holds NULL.
         Several keys: an OR of per-tuple ANDs, with ``IS NULL`` for NULL parts.
@@ -49,7 +53,7 @@ class Dialect:
             parts = []
             for start in range(0, len(values), self.max_in_list):
                 chunk = values[start : start + self.max_in_list]
-                parts.append(f"{k} IN ({', '.join('?' for _ in chunk)})")
+                parts.append(f"{k} IN ({', '.join(mark for _ in chunk)})")
                 params.extend(chunk)
             if any(t[0] is None for t in tuples):
                 parts.append(f"{k} IS NULL")
@@ -61,7 +65,7 @@ class Dialect:
                 if v is None:
                     ands.append(f"{k} IS NULL")
                 else:
-                    ands.append(f"{k} = ?")
+                    ands.append(f"{k} = {mark}")
                     params.append(v)
             ors.append("(" + " AND ".join(ands) + ")")
         return (" OR ".join(ors) if ors else "1 = 0"), params
@@ -152,6 +156,11 @@ class DuckDBDialect(Dialect):
 
 class SQLiteDialect(Dialect):
     name = "sqlite"
+
+    def bindable(self, value: Any) -> Any:
+        # The driver has no decimals; a numeric column compares with the number that the text spells.
+        return str(value) if isinstance(value, decimal.Decimal) else value
+
     max_in_list = 900
 
     def mod(self, expr: str, m: int) -> str:
