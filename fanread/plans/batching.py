@@ -4,13 +4,11 @@ Batch ``b`` holds the key tuples ranked ``b*S`` to ``b*S + S - 1`` in key
 order (NULLs first), so every batch is full except possibly the last, and
 there are exactly ``ceil(K / S)`` batches for ``K`` keys.
 
-Large key sets are numbered distributed: a range-partitioned sort spreads
+Key sets of every size are numbered distributed: a range-partitioned sort spreads
 the keys over tasks, each partition's row count (one number per partition)
 gives its offset, and each key's rank is its partition offset plus its
 position inside the partition, so no single task or the driver holds the key
-set. Key sets below ``SINGLE_TASK_KEYS`` tuples (counted first) are sorted
-in one task, which saves two small jobs. Either way the sorted keys are
-materialized (checkpointed when the session names a checkpoint directory,
+set. The sorted keys are materialized (checkpointed when the session names a checkpoint directory,
 else persisted) so that every later use sees the same numbering and the
 database is asked for its keys once.
 """
@@ -62,11 +60,6 @@ class Batches:
     set_size: int
 
 
-#: Key sets up to this many tuples are sorted and numbered in one task; the
-#: count is known before the choice is made, so the bound is checked.
-SINGLE_TASK_KEYS = 200_000
-
-
 def _persist(df: DataFrame) -> tuple[DataFrame, int]:
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     return held, held.count()
@@ -85,10 +78,6 @@ def number_keys(
     found, k = _persist(keys.select(*names, *carry))
     if k == 0:
         return found.select(*names, *carry, F.lit(0).cast("long").alias(index_column)), 0
-    if k <= SINGLE_TASK_KEYS:
-        ordered = materialize(found.coalesce(1).sortWithinPartitions(*key_order(names)))
-        found.unpersist()
-        return ordered.select(*names, *carry, F.monotonically_increasing_id().alias(index_column)), k
     ordered = materialize(found.orderBy(*key_order(names)))
     found.unpersist()
     tagged = ordered.select(

@@ -50,12 +50,8 @@ def test_keys_are_computed_once(spark, tmp_path):
     assert (b.n_keys, b.n_batches) == (500, 72)
 
 
-def test_distributed_numbering_matches_single_task_numbering(spark, monkeypatch):
-    from fanread.plans import batching
-
-    frame = spark.createDataFrame([(i % 97, str(i)) for i in range(3000)], "a INT, b STRING").repartition(7)
-    small = {(r.a, r.b): r.batch_id for r in batching.assign_batches(frame, ["a", "b"], 13).frame.collect()}
-    monkeypatch.setattr(batching, "SINGLE_TASK_KEYS", 10)
-    big = batching.assign_batches(frame, ["a", "b"], 13)
-    assert {(r.a, r.b): r.batch_id for r in big.frame.collect()} == small
-    assert big.n_batches == -(-3000 // 13)
+def test_composite_keys_are_numbered_in_order_across_partitions(spark):
+    keys = [(i % 97, str(i)) for i in range(3000)]
+    found = assign_batches(spark.createDataFrame(keys, "a INT, b STRING").repartition(7), ["a", "b"], 13)
+    assert {(r.a, r.b): r.batch_id for r in found.frame.collect()} == {k: i // 13 for i, k in enumerate(sorted(keys))}
+    assert found.n_batches == -(-3000 // 13)
