@@ -18,9 +18,6 @@ from fanread.llm.quality_rules import judge_quality
 from fanread.llm.secret_scan import scan_secrets
 from fanread.llm.tables import SPACE, materialize, table
 
-#: Documents that lose lines to earlier ones go if fewer words than this are left.
-LEFT_WORDS = 50
-
 
 def same_columns(changed: DataFrame, documents: DataFrame, text: str) -> DataFrame:
     """The columns of ``documents`` with a new text, from ``row`` and the column ``text``."""
@@ -35,10 +32,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages of earlier documents, and documents of which too little is left."""
+    """Removes passages of earlier documents, and documents of which no word is left."""
     done = remove_shared_lines(docs)
-    left = F.size(F.filter(F.split("text", f"[{SPACE}]+"), lambda w: w != ""))
-    return same_columns(done.where((F.col("n_removed") == 0) | (left >= LEFT_WORDS)), docs, "text")
+    return same_columns(done.where((F.col("n_removed") == 0) | F.col("text").rlike(f"[^{SPACE}]")), docs, "text")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

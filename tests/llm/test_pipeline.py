@@ -26,3 +26,12 @@ def test_stages_keep_clean_documents(spark, scratch):
     assert kept[9]["text"].endswith(" [secret]") and kept[9]["n_chars"] == len(kept[9]["text"])
     packed = corpus_pipeline.run(spark, scratch)
     assert sorted({r["doc_id"] for r in packed.collect()}) == sorted(kept) and packed.select("sequence_id").distinct().count() == 1
+
+
+def test_own_words_stay_when_a_shared_passage_goes(spark, scratch):
+    rng = random.Random(13)
+    shared, own = prose(rng, 60), prose(rng, 3)
+    rows = [(0, shared), (1, f"{shared}\n{own}"), (2, f"{own}\n{shared}\n "), (3, f"{shared}\n "), (4, shared), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.new_lines(spark, docs, scratch).collect()}
+    assert kept == {0: shared, 1: own, 2: f"{own}\n ", 5: ""}
