@@ -108,27 +108,39 @@ def unpacked(run: str) -> str | None:
 
 
 def search_layers(text: str) -> list[tuple[str, int, int]]:
-    """Credentials inside the encoded parts of ``text``, at every depth, as spans of ``text``."""
-    found, seen = [], {text}
-    work: list[tuple[str, Callable[[int, int], Span]]] = [(text, lambda start, end: (start, end))]
+    """Credentials inside the encoded parts of ``text``, at every depth, as spans of ``text``.
+
+    Each distinct layer is decoded and searched once. Its findings then go to
+    every place that holds it, so a layer that stands in several places is
+    reported in all of them, and one that holds itself comes to an end.
+    """
+    holders: dict[str, list[tuple[str, Callable[[int, int], Span]]]] = {text: []}
+    found: dict[str, set[tuple[str, int, int]]] = {text: set()}
+    new: list[tuple[str, tuple[str, int, int]]] = []
+    work = [text]
     while work:
-        layer, source = work.pop()
+        layer = work.pop()
         inner: list[tuple[str, Callable[[int, int], Span]]] = []
         if plain := unescaped(layer):
-            inner.append((plain[0], lambda start, end, source=source, step=plain[1]: source(*step(start, end))))
+            inner.append(plain)
         for m in BASE64.finditer(layer):
-            span = source(*m.span())
             try:
                 if hidden := unpacked(m[0]):
-                    inner.append((hidden, lambda start, end, span=span: span))
+                    inner.append((hidden, lambda start, end, span=m.span(): span))
             except OverflowError:
-                found.append(("oversize", *span))
+                new.append((layer, ("oversize", *m.span())))
         for other, back in inner:
-            if other not in seen:
-                seen.add(other)
-                found += [(kind, *back(start, end)) for kind, start, end in search(other)]
-                work.append((other, back))
-    return found
+            if other not in holders:
+                holders[other], found[other] = [], set()
+                new += [(other, hit) for hit in search(other)]
+                work.append(other)
+            holders[other].append((layer, back))
+    while new:
+        layer, hit = new.pop()
+        if hit not in found[layer]:
+            found[layer].add(hit)
+            new += [(outer, (hit[0], *back(*hit[1:]))) for outer, back in holders[layer]]
+    return list(found[text])
 
 
 def ordered(spans: set[tuple[str, int, int]]) -> list[dict]:

@@ -282,3 +282,12 @@ def test_secrets_in_layers(spark):
     assert spans(3) == [("assign", 2, 2 + len(quoted))] and got[3]["redacted"] == "q=[secret]!"
     assert [spans(i) for i in (4, 7, 8, 9)] == [[]] * 4 and got[7]["redacted"] is None
     assert spans(5) == [("access", 0, 20)] and spans(6) == [("hex", 0, 16)]
+
+
+def test_secrets_in_every_place_of_a_layer():
+    # The credential is made up for the test.
+    run = base64.b64encode(b"token = abcdefghijkl123").decode()
+    nested = base64.b64encode(f"{run} {run}".encode()).decode()
+    text = f"{run} and {run}, %41 {nested}"
+    places = [(m.start(), m.end()) for m in re.finditer(f"{re.escape(run)}|{re.escape(nested)}", text)]
+    assert len(places) == 3 and sorted(secret_scan.search_layers(text)) == [("assign", *place) for place in places]
