@@ -31,6 +31,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: The next line of wrapped base64; the second group is there if other text follows on that line.
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?=([ \t]*[\w.:!?,])?)")
 
 #: A compressed layer that unpacks to more bytes than this is reported as a span of kind ``oversize`` instead.
 LAYER_BYTES = 64 << 20
@@ -83,6 +85,28 @@ def unescaped(text: str) -> tuple[str, Callable[[int, int], Span]] | None:
     return "".join(pieces), source
 
 
+def base64_runs(text: str) -> Iterator[tuple[str, Span]]:
+    """Base64 in ``text`` with its spans: every line for itself, and wrapped lines also as one run.
+
+    Wrapped lines have the same width, except a shorter last one. That one ends
+    in padding or has its line to itself, which the next line of a text seldom does.
+    """
+    done = 0
+    for m in BASE64.finditer(text):
+        yield m[0], m.span()
+        if m.start() < done:
+            continue
+        lines, done, width = [m[0]], m.end(), len(m[0])
+        while len(lines[-1]) == width and lines[-1][-1] != "=" and (following := NEXT_LINE.match(text, done)):
+            line, more = following.groups()
+            if len(line) > width or len(line) < width and more and line[-1] != "=":
+                break
+            lines.append(line)
+            done = following.end()
+        if len(lines) > 1:
+            yield "".join(lines), (m.start(), done)
+
+
 def unpacked(run: str) -> str | None:
     """The text behind a base64 run, decompressed if need be; None if there is none.
 
@@ -90,7 +114,7 @@ def unpacked(run: str) -> str | None:
     """
     digits = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(digits) % 4 == 1:
-        return None
+        digits = digits[:-1]
     data = base64.b64decode(digits + "=" * (-len(digits) % 4))
     if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
         opened = zlib.decompressobj(47)
@@ -123,12 +147,12 @@ def search_layers(text: str) -> list[tuple[str, int, int]]:
         inner: list[tuple[str, Callable[[int, int], Span]]] = []
         if plain := unescaped(layer):
             inner.append(plain)
-        for m in BASE64.finditer(layer):
+        for run, place in base64_runs(layer):
             try:
-                if hidden := unpacked(m[0]):
-                    inner.append((hidden, lambda start, end, span=m.span(): span))
+                if hidden := unpacked(run):
+                    inner.append((hidden, lambda start, end, place=place: place))
             except OverflowError:
-                new.append((layer, ("oversize", *m.span())))
+                new.append((layer, ("oversize", *place)))
         for other, back in inner:
             if other not in holders:
                 holders[other], found[other] = [], set()

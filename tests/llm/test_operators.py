@@ -291,3 +291,20 @@ def test_secrets_in_every_place_of_a_layer():
     text = f"{run} and {run}, %41 {nested}"
     places = [(m.start(), m.end()) for m in re.finditer(f"{re.escape(run)}|{re.escape(nested)}", text)]
     assert len(places) == 3 and sorted(secret_scan.search_layers(text)) == [("assign", *place) for place in places]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    "])
+@pytest.mark.parametrize("compress", [bytes, gzip.compress, zlib.compress])
+def test_secrets_in_wrapped_base64(compress, line_break):
+    # The credential is made up for the test.
+    data = compress(prose(random.Random(14), 60).encode()[:52] + b" token = abcdefghijkl123")
+    run = line_break.join(base64.encodebytes(data).decode().split())
+    assert line_break in run
+    text = f"file:\n{run}\nThe next line."
+    assert ("assign", 6, 6 + len(run)) in secret_scan.search_layers(text)
+
+
+def test_lines_after_base64_are_not_part_of_it():
+    # The credential is made up for the test.
+    run = base64.b64encode(b"token = abcdefghijkl1234").decode()
+    assert secret_scan.search_layers(f"{run}\nThen more text") == [("assign", 0, len(run))]
