@@ -107,10 +107,12 @@ def base64_runs(text: str) -> Iterator[tuple[str, Span]]:
             yield "".join(lines), (m.start(), done)
 
 
-def unpacked(run: str) -> str | None:
-    """The text behind a base64 run, decompressed if need be; None if there is none.
+def unpacked(run: str) -> list[str]:
+    """What the base64 ``run`` may hide, decompressed if need be.
 
-    Raises OverflowError when it unpacks to more than LAYER_BYTES.
+    Bytes that are not UTF-8 are read as Latin-1, which leaves every ASCII
+    character in place. Zero bytes hint at UTF-16, so both byte orders are read
+    then. Raises OverflowError when the run unpacks to more than LAYER_BYTES.
     """
     digits = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(digits) % 4 == 1:
@@ -121,14 +123,17 @@ def unpacked(run: str) -> str | None:
         try:
             data = opened.decompress(data, LAYER_BYTES)
         except zlib.error:
-            return None
-        if opened.unconsumed_tail:
-            raise OverflowError
+            pass  # Not compressed after all: the bytes are searched as they are.
+        else:
+            if opened.unconsumed_tail:
+                raise OverflowError
     try:
-        text = data.decode("utf-8")
+        texts = [data.decode("utf-8")]
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
+        texts = [data.decode("latin-1")]
+    if b"\0" in data:
+        texts += [data.decode(order, "replace") for order in ("utf-16-le", "utf-16-be")]
+    return texts
 
 
 def search_layers(text: str) -> list[tuple[str, int, int]]:
@@ -149,8 +154,7 @@ def search_layers(text: str) -> list[tuple[str, int, int]]:
             inner.append(plain)
         for run, place in base64_runs(layer):
             try:
-                if hidden := unpacked(run):
-                    inner.append((hidden, lambda start, end, place=place: place))
+                inner += [(hidden, lambda start, end, place=place: place) for hidden in unpacked(run)]
             except OverflowError:
                 new.append((layer, ("oversize", *place)))
         for other, back in inner:

@@ -308,3 +308,12 @@ def test_lines_after_base64_are_not_part_of_it():
     # The credential is made up for the test.
     run = base64.b64encode(b"token = abcdefghijkl1234").decode()
     assert secret_scan.search_layers(f"{run}\nThen more text") == [("assign", 0, len(run))]
+
+
+@pytest.mark.parametrize("before", ["\ufeff", "\u00a0", "a\u200bb ", "\x00", "x^ "])
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16", "utf-16-le", "utf-16-be"])
+def test_secrets_in_layers_of_any_encoding(encoding, before):
+    # The credential is made up for the test.
+    for data in ((before + "token = abcdefghijkl123").encode(encoding), b"\xe9 " + (before + "token = abcdefghijkl123").encode(encoding)):
+        run = base64.b64encode(data).decode()
+        assert secret_scan.search_layers(f"a {run}") == [("assign", 2, 2 + len(run))]
