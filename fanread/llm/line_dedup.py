@@ -1,9 +1,10 @@
 """Removes passages that an earlier document already has, line by line.
 
-Every line leads from the documents that share it to the first of them. A pair
-is aligned if the lines that lead there hold enough words, which frequent short
-lines do not: their first document is rarely the same one. The alignment is a
-patience diff on line hashes; common blocks go from the later document.
+Every line leads from the documents that share it to the first of them, and so
+does every sequence of short lines that holds enough words together: the first
+document of a short line alone is rarely the one that shares the passage. A pair
+is aligned if what leads there holds enough words. The alignment is a patience
+diff on line hashes; common blocks go from the later document.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from fanread.llm.tables import SPACE, materialize, table
 #: A common block is removed, and a pair aligned, from so many words on.
 BLOCK_WORDS = 10
 
+#: Base of the hashes of line sequences, modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C17
+
 
 def occurrences(lines: list[int]) -> Iterator[tuple[int, int]]:
     """Each line with the number of times that it came before."""
@@ -107,6 +112,45 @@ def aligner(least: int):
     return run
 
 
+def sequences(lines: np.ndarray, words: np.ndarray, first: np.ndarray, end: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest sequences of several lines with at least ``least`` words, from each line on and up to each line.
+
+    ``first`` and ``end`` bound the document of each line. Every line of a
+    passage with so many words is in a sequence that lies within the passage.
+    Returns the position of each sequence's first line, and its hash.
+    """
+    at, total = np.arange(len(lines)), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    stop = np.searchsorted(total, total[:-1] + least)
+    onward = (words > 0) & (stop <= end) & (stop > at + 1)
+    start = np.searchsorted(total, total[1:] - least, "right") - 1
+    back = (words > 0) & (start >= first) & (start < at)
+    back[back] = stop[start[back]] != at[back] + 1
+    starts, stops = np.concatenate([at[onward], start[back]]), np.concatenate([stop[onward], at[back] + 1])
+
+    def powers(base: int) -> np.ndarray:
+        return np.concatenate([np.ones(1, np.uint64), np.multiply.accumulate(np.full(len(lines), base, np.uint64))])
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * powers(BASE)[:-1], dtype=np.uint64)])
+    return starts, ((sums[stops] - sums[starts]) * powers(pow(BASE, -1, 1 << 64))[starts]).astype(np.int64)
+
+
+def passages(least: int):
+    """A function for mapInArrow: the lines of every document and its sequences of short lines, with their words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, words = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("lines", "words"))
+            sizes = np.diff(batch.column("lines").offsets.to_numpy())
+            ends = np.cumsum(sizes)
+            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), sizes)
+            starts, hashes = sequences(lines, words, np.repeat(ends - sizes, sizes), np.repeat(ends, sizes), least)
+            full = words > 0
+            columns = ([ids[full], ids[starts]], [lines[full], hashes], [words[full], np.full(len(starts), least, words.dtype)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["doc_id", "line", "words"])
+
+    return run
+
+
 def remove_shared_lines(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Removes from each of ``documents`` (doc_id, text) the passages of documents with a smaller doc_id.
 
@@ -122,8 +166,7 @@ def remove_shared_lines(documents: DataFrame, block_words: int = BLOCK_WORDS) ->
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", version, F.transform(split, lambda line: F.xxhash64(line)).alias("lines"), F.transform(split, count).alias("words"))
     texts = materialize(texts)
 
-    line = F.explode(F.arrays_zip("lines", "words")).alias("line")
-    lines = texts.select("doc_id", line).select("doc_id", F.col("line.lines").alias("line"), F.col("line.words").alias("words")).where("words > 0")
+    lines = texts.select("doc_id", "lines", "words").mapInArrow(passages(block_words), "doc_id long, line long, words int")
     first = lines.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
     pairs = lines.join(first, "line").where("earlier < doc_id").groupBy("doc_id", "earlier").agg(F.sum("words").alias("shared")).where(F.col("shared") >= block_words)
 

@@ -256,6 +256,33 @@ def test_shared_lines_go_from_the_later_document(spark):
     assert got == sorted([rows[0], (1, left), (1, left), (2, ""), *rows[3:]], key=str)
 
 
+def test_passages_of_short_lines_go(spark):
+    rng = random.Random(15)
+    short = [f"{prose(rng, 3)} {i}" for i in range(6)]
+    menu = "\n".join([*short[:3], "", *short[3:]])
+    rows = [*enumerate(short), (6, f"one\n{menu}\ntwo"), (7, f"three\n{menu}\nfour"), (8, f"{short[0]}\n{short[2]}\n{short[1]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["row"]["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert got == dict(rows) | {7: "three\nfour"}
+
+
+def test_sequences_cover_every_passage():
+    rng = np.random.default_rng(16)
+    for _ in range(50):
+        words = rng.integers(0, 13, 30)
+        lines = rng.integers(-(2**63), 2**63 - 1, 30)
+        # The same passage stands at different places of two documents.
+        passage = slice(4, int(rng.integers(6, 15)))
+        n = passage.stop - passage.start
+        lines[17 : 17 + n], words[17 : 17 + n] = lines[passage], words[passage]
+        first, end = np.repeat([0, 15], 15), np.repeat([15, 30], 15)
+        starts, hashes = line_dedup.sequences(lines, words, first, end, 10)
+        here, there = ({(s - at, h) for s, h in zip(starts, hashes)} for at in (4, 17))
+        within = [(i, k) for i in range(n) for k in range(i + 2, n + 1) if words[4 + i : 4 + k].sum() >= 10 and words[4 + i] and words[3 + k]]
+        shortest = [(i, k) for i, k in within if words[4 + i : 3 + k].sum() < 10 or words[5 + i : 4 + k].sum() < 10]
+        assert len(here & there) == len(shortest)
+
+
 def test_patience_alignment_is_a_common_subsequence():
     rng = random.Random(11)
     for _ in range(100):
