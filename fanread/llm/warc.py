@@ -131,6 +131,7 @@ def serialised() -> Column:
         "WARC-Target-URI": "target_uri",
         "WARC-Date": "date",
         "WARC-Refers-To-Date": "refers_to_date",
+        "WARC-Refers-To-Payload-Digest": "source_digest",
         "WARC-Block-Digest": "block_digest",
         "Content-Type": "content_type",
     }

@@ -89,6 +89,13 @@ def test_warc_records(spark):
     assert got[2, "conversion"]["content"] == ""
 
 
+def test_written_records_keep_the_source_digest(spark):
+    pages = spark.createDataFrame([("http://a.example/", "<p>text</p>")], "target_uri string, payload string")
+    records = warc.derive_records(pages).select("source_digest", warc.serialised().alias("record")).collect()
+    assert len(records) == 2
+    assert all(f"\r\nWARC-Refers-To-Payload-Digest: {r['source_digest']}\r\n" in r["record"] for r in records)
+
+
 def counts_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = list(zip(words, words[1:], words[2:]))
