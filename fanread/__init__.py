@@ -8,6 +8,7 @@ returning an ordinary DataFrame.
 
 from .operators.fetch import fetch_each
 from .operators.mapping import map_rows, map_columns, map_by_position
+from .operators.ranges import read_balanced_ranges, read_equal_ranges
 from .operators.read import (
     aggregate_partitions,
     batch_keys,
@@ -24,6 +25,7 @@ from .operators.read import (
 from .operators.builder import PartitionedRead
 from .operators.hot_keys import read_splitting_hot_keys
 from .operators.key_set import keep_key_tuples
+from .operators.shards import read_shards
 from .plans.spec import ReadSpec
 from .sources.connections import (
     ConnectionChoice,
@@ -56,9 +58,12 @@ __all__ = [
     "map_rows",
     "partition_plan",
     "plan_batches",
+    "read_balanced_ranges",
+    "read_equal_ranges",
     "read_keys",
     "read_partitioned",
     "read_query",
+    "read_shards",
     "read_splitting_hot_keys",
     "redistribute_rows",
     "sqlite_file",

@@ -12,12 +12,13 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StructType
 
 from ..plans.batching import Batches, assign_batches, plan_summary
 from ..plans.spec import ReadSpec, validate_all
 from ..sources import dbapi_reader, jdbc_reader
 from ..sources.connections import ConnectionFactory, JdbcSettings
+from ..sources.equality import merge_equal_keys
 
 Connection = JdbcSettings | ConnectionFactory
 
@@ -55,7 +56,7 @@ def discover_keys(
     spec = validate_all(_spec(source, keys, 1, None, where, prefix_sql, key_names), connection)
     if isinstance(connection, JdbcSettings):
         return jdbc_reader.discover_keys(spark, connection, spec)
-    return dbapi_reader.discover_keys(spark, connection, spec, split=split)
+    return _discover(spark, connection, spec, None, split)
 
 
 def count_keys(
@@ -81,7 +82,7 @@ def count_keys(
         if split is not None:
             raise ValueError("parallel key counting needs a ConnectionFactory")
         return jdbc_reader.count_keys(spark, connection, spec, count_column)
-    return dbapi_reader.discover_keys(spark, connection, spec, split=split, count_column=count_column)
+    return _discover(spark, connection, spec, None, split, count_column)
 
 
 def batch_keys(keys: DataFrame, set_size: int, names: Sequence[str] | None = None) -> DataFrame:
@@ -149,6 +150,7 @@ def read_partitioned(
     key_schema: StructType | str | None = None,
     hot_split: tuple[str, int, float] | None = None,
     range_predicates: bool = False,
+    split_rows: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Read ``source`` with one statement per batch of distinct key tuples.
 
@@ -156,7 +158,9 @@ def read_partitioned(
     keys:         key columns or SQL expressions (an expression such as
                   ``MOD(id, 4)`` works as a key).
     set_size:     key tuples per statement, 1 or more.
-    select:       select list of every fetch; it need not include the keys.
+    select:       select list of every fetch; it need not include the keys. One
+                  that starts with DISTINCT or has a window function sees the
+                  rows of one key at a time, whatever the batch size.
     where:        extra filter: it restricts discovery, so keys with no passing
                   row get no statement, and is ANDed, in parentheses, to
                   each key predicate.
@@ -182,51 +186,79 @@ def read_partitioned(
                   and batches holding a key with at least ``min_share`` of
                   all rows are read as ``m`` statements on ``MOD(expr, m)``;
                   other batches stay single statements.
+    split_rows:   ``(integer expr, n)``: discovery also counts the rows of every
+                  key. Batches with more than ``n`` rows are read as several
+                  statements on ``MOD(expr, parts)``, small ones share a task,
+                  and there are as many tasks as ``n`` rows each need.
     range_predicates: on JDBC, use one ``BETWEEN`` range per batch for a
                   single integer, decimal, date or timestamp key even below
                   ``max_driver_keys`` (connection factories always do).
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)
-    if per_key and (split is not None or hot_split is not None):
-        raise ValueError("a select list per key needs all rows of a key in one statement; give neither split nor hot_split")
+    each_key = not per_key and spec.compares_rows
+    if (per_key or each_key) and (split is not None or hot_split is not None or split_rows is not None):
+        raise ValueError("a select list per key needs all rows of a key in one statement; give no split")
     if isinstance(connection, JdbcSettings):
-        if discovery_split is not None or key_schema is not None or one_task_per_batch:
-            raise ValueError("discovery_split, key_schema and one_task_per_batch need a ConnectionFactory")
+        if discovery_split is not None or key_schema is not None or one_task_per_batch or split_rows is not None:
+            raise ValueError("discovery_split, key_schema, one_task_per_batch and split_rows need a ConnectionFactory")
         df = jdbc_reader.read_partitioned(
             spark, connection, spec, schema=declared, batch_column=batch_column,
             per_key=per_key, key_frame=key_frame, split=split, num_tasks=num_tasks,
             hot_split=hot_split, range_predicates=range_predicates,
         )
     else:
+        if key_frame is not None and (hot_split is not None or split_rows is not None):
+            raise ValueError("splitting by rows counts the keys that it discovers; give no key_frame")
         if hot_split is not None:
-            if key_frame is not None:
-                raise ValueError("hot-key splitting discovers its keys; give no key_frame")
             df = _read_splitting_hot_batches(
                 spark, connection, spec, hot_split, declared, parse_schema(spark, key_schema),
                 batch_column=batch_column, num_tasks=num_tasks, discovery_split=discovery_split,
                 one_task_per_batch=one_task_per_batch,
             )
             return redistribute_rows(df, redistribute) if redistribute else df
+        count = "fr_rows" if split_rows is not None else None
         if key_frame is not None:
-            found = key_frame.toDF(*spec.names).distinct()
+            found = merge_equal_keys(key_frame.toDF(*spec.names).distinct(), connection, spec)
         else:
-            found = dbapi_reader.discover_keys(
-                spark, connection, spec, key_schema=parse_schema(spark, key_schema), split=discovery_split
-            )
-        batches = assign_batches(found, spec.names, spec.set_size)
+            found = _discover(spark, connection, spec, parse_schema(spark, key_schema), discovery_split, count)
+        batches = assign_batches(found, spec.names, spec.set_size, carry=[count] if count else [], rows=count)
         out_schema = declared or dbapi_reader.output_schema(connection, spec, per_key=per_key)
+        expr, rows = split_rows or (None, None)
         df = dbapi_reader.fetch_batches(
             batches, connection, spec, out_schema, batch_column=batch_column,
-            per_key=per_key, split=split, num_tasks=num_tasks,
-            one_task_per_batch=one_task_per_batch,
-            ranges=key_frame is None and _ordered_single_key(found, spec),
+            per_key=per_key, split=(expr, 1) if expr else split, num_tasks=num_tasks,
+            one_task_per_batch=one_task_per_batch, each_key=each_key and spec.set_size > 1, rows_per_statement=rows,
+            ranges=key_frame is None and not each_key and _ordered_keys(found, spec),
         )
     if redistribute:
         df = redistribute_rows(df, redistribute)
     return df
 
 
+def read_planned(
+    spark: SparkSession,
+    connection: ConnectionFactory,
+    source: str,
+    keys: str | Sequence[str],
+    batches: DataFrame,
+    *,
+    select: str | None = None,
+    where: str | None = None,
+    prefix_sql: str | None = None,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """Rows of some batches of an earlier plan: ``batches`` has the key columns and ``batch_id``, as ``plan_batches`` gives them."""
+    spec = validate_all(_spec(source, keys, 1, select, where, prefix_sql, None), connection)
+    if not isinstance(connection, ConnectionFactory):
+        raise ValueError("reading planned batches needs a ConnectionFactory")
+    first, last, n = batches.agg(F.min("batch_id"), F.max("batch_id"), F.count(F.lit(1))).first()
+    frame = batches.withColumn("batch_id", F.col("batch_id") - F.lit(first or 0))
+    planned = Batches(frame, n, last - first + 1 if n else 0, 1)
+    out_schema = parse_schema(spark, schema) or dbapi_reader.output_schema(connection, spec)
+    return dbapi_reader.fetch_batches(planned, connection, spec, out_schema, batch_column=None, ranges=_ordered_keys(batches, spec))
+
+
 def _read_splitting_hot_batches(
     spark, connection, spec, hot_split, declared, key_schema, *, batch_column, num_tasks, discovery_split,
     one_task_per_batch=False,
@@ -234,9 +266,7 @@ def _read_splitting_hot_batches(
     expr, parts, min_share = hot_split
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    found = dbapi_reader.discover_keys(
-        spark, connection, spec, key_schema=key_schema, split=discovery_split, count_column="fr_rows"
-    )
+    found = _discover(spark, connection, spec, key_schema, discovery_split, "fr_rows")
     batches = assign_batches(found, spec.names, spec.set_size, carry=["fr_rows"])
     total = batches.frame.agg(F.sum("fr_rows").alias("t")).first()["t"] or 0
     # At most 1 / min_share keys can reach min_share of the rows, so the ids
@@ -250,15 +280,27 @@ def _read_splitting_hot_batches(
     return dbapi_reader.fetch_batches(
         batches, connection, spec, out_schema, batch_column=batch_column,
         split=(expr, parts), split_batches=hot_ids, num_tasks=num_tasks,
-        one_task_per_batch=one_task_per_batch, ranges=_ordered_single_key(found, spec),
+        one_task_per_batch=one_task_per_batch, ranges=_ordered_keys(found, spec),
     )
 
 
-def _ordered_single_key(found: DataFrame, spec: ReadSpec) -> bool:
-    """One key whose order is the same everywhere: integers, decimals, dates, timestamps."""
-    if len(spec.names) != 1:
-        return False
-    return isinstance(found.schema[spec.names[0]].dataType, jdbc_reader._RANGE_TYPES)
+def _ordered_keys(found: DataFrame, spec: ReadSpec) -> bool:
+    """Whether the order of all keys is the same everywhere: numbers, dates, timestamps."""
+    types = (*jdbc_reader._RANGE_TYPES, FractionalType)
+    return all(isinstance(found.schema[n].dataType, types) for n in spec.names)
+
+
+def _discover(
+    spark: SparkSession,
+    connection: ConnectionFactory,
+    spec: ReadSpec,
+    key_schema: StructType | None,
+    split: tuple[str, int] | None,
+    count_column: str | None = None,
+) -> DataFrame:
+    """Distinct keys, each in one spelling even if several statements found it."""
+    found = dbapi_reader.discover_keys(spark, connection, spec, key_schema=key_schema, split=split, count_column=count_column)
+    return merge_equal_keys(found, connection, spec, count_column) if split and split[1] > 1 else found
 
 
 def read_keys(

@@ -16,10 +16,11 @@ database is asked for its keys once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,18 +67,21 @@ def _persist(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def number_keys(
-    keys: DataFrame, names: Sequence[str], index_column: str = "key_index", carry: Sequence[str] = ()
+    keys: DataFrame, names: Sequence[str], index_column: str = "key_index", carry: Sequence[str] = (), rows: str | None = None
 ):
     """Dense 0-based rank of each distinct key tuple in key order; returns (frame, K).
 
-    ``carry`` columns (such as a per-key row count) travel with their key.
+    ``carry`` columns (such as a per-key row count) travel with their key. If
+    ``rows`` names one that counts rows, ``fr_before`` says how many rows the
+    keys before this one have.
     """
     names, carry = list(names), list(carry)
     # The source is asked for its keys once: they are persisted and counted
     # before anything else reads them.
     found, k = _persist(keys.select(*names, *carry))
     if k == 0:
-        return found.select(*names, *carry, F.lit(0).cast("long").alias(index_column)), 0
+        before = [F.lit(0).cast("long").alias("fr_before")] if rows else []
+        return found.select(*names, *carry, *before, F.lit(0).cast("long").alias(index_column)), 0
     ordered = materialize(found.orderBy(*key_order(names)))
     found.unpersist()
     tagged = ordered.select(
@@ -93,8 +97,14 @@ def number_keys(
         running += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_fr_part") + 1)
     local = F.col("_fr_mono") - F.shiftleft(F.col("_fr_part").cast("long"), 33)
-    frame = tagged.select(*names, *carry, (offset + local).alias(index_column))
-    return frame, running
+    if rows is None:
+        return tagged.select(*names, *carry, (offset + local).alias(index_column)), running
+    sums = {r["_fr_part"]: r["n"] for r in tagged.groupBy("_fr_part").agg(F.sum(rows).alias("n")).collect()}
+    starts = [0, *accumulate(sums.get(p, 0) for p in range(n_parts))]
+    start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_fr_part") + 1)
+    earlier = Window.partitionBy("_fr_part").orderBy("_fr_mono").rowsBetween(Window.unboundedPreceding, -1)
+    before = (start + F.coalesce(F.sum(rows).over(earlier), F.lit(0))).alias("fr_before")
+    return tagged.select(*names, *carry, before, (offset + local).alias(index_column)), running
 
 
 def assign_batches(
@@ -103,12 +113,14 @@ def assign_batches(
     set_size: int,
     batch_column: str = "batch_id",
     carry: Sequence[str] = (),
+    rows: str | None = None,
 ) -> Batches:
-    """Attach ``batch_id = rank // set_size`` to every distinct key tuple."""
+    """Attach ``batch_id = rank // set_size`` to every distinct key tuple; ``rows`` as in ``number_keys``."""
     if set_size < 1:
         raise ValueError("batch size must be at least 1")
-    frame, k = number_keys(keys, names, carry=carry)
-    out = frame.select(*names, *carry, F.expr(f"key_index div {int(set_size)}").alias(batch_column))
+    frame, k = number_keys(keys, names, carry=carry, rows=rows)
+    before = ["fr_before"] if rows else []
+    out = frame.select(*names, *carry, *before, F.expr(f"key_index div {int(set_size)}").alias(batch_column))
     n_batches = -(-k // set_size)
     return Batches(out, k, n_batches, set_size)
 

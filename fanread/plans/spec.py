@@ -15,6 +15,8 @@ from typing import Sequence
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+_SEVERAL_ROWS = re.compile(r"^\s*DISTINCT\b|\bOVER\s*(\(|\w)", re.IGNORECASE)
+
 
 def is_identifier(text: str) -> bool:
     """True when ``text`` is a plain column name rather than an expression."""
@@ -124,6 +126,11 @@ class ReadSpec:
             names.append(name)
         return tuple(names)
 
+    @property
+    def compares_rows(self) -> bool:
+        """Whether the select list looks at several rows at once, so that it matters which of them a statement reads."""
+        return bool(self.select and _SEVERAL_ROWS.search(self.select))
+
     @property
     def select_list(self) -> str:
         return "*" if self.select is None else self.select

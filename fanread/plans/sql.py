@@ -34,9 +34,9 @@ def counted_discovery_sql(spec: ReadSpec, quote, count_name: str) -> str:
     )
 
 
-def key_probe_sql(spec: ReadSpec, quote) -> str:
-    """Zero-row statement whose result has the key columns' types."""
-    return f"{_prefix(spec)}SELECT {_key_list(spec, quote)} FROM {spec.source} WHERE 1 = 0"
+def key_probe_sql(spec: ReadSpec, quote, rows: bool = False) -> str:
+    """Statement whose result has the key columns' types; without ``rows`` it returns none."""
+    return f"{_prefix(spec)}SELECT {_key_list(spec, quote)} FROM {spec.source} WHERE 1 = {int(rows)}"
 
 
 def fetch_sql(spec: ReadSpec, key_predicate: str, quote, *, per_key: bool = False) -> str:
@@ -59,6 +59,13 @@ def fetch_sql(spec: ReadSpec, key_predicate: str, quote, *, per_key: bool = Fals
     return f"{_prefix(spec)}SELECT {spec.select_list} FROM {spec.source} WHERE {where}"
 
 
-def output_probe_sql(spec: ReadSpec, quote, *, per_key: bool = False) -> str:
-    """Zero-row fetch, used to learn the output schema before any task runs."""
-    return fetch_sql(spec, "1 = 0", quote, per_key=per_key)
+def union_sql(spec: ReadSpec, key_predicates: list[str], quote) -> str:
+    """The select list run once for each predicate, as one statement; rows of different predicates stay apart."""
+    bare = spec.with_(prefix_sql=None)
+    selects = [f"SELECT * FROM ({fetch_sql(bare, p, quote)}) fr_{i}" for i, p in enumerate(key_predicates)]
+    return _prefix(spec) + " UNION ALL ".join(selects)
+
+
+def output_probe_sql(spec: ReadSpec, quote, *, per_key: bool = False, rows: bool = False) -> str:
+    """Fetch used to learn the output schema before any task runs; without ``rows`` it returns none."""
+    return fetch_sql(spec, f"1 = {int(rows)}", quote, per_key=per_key)

@@ -7,7 +7,7 @@ the declared Arrow schema.
 
 from __future__ import annotations
 
-from typing import Any, Iterator, Sequence
+from typing import Any, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -50,11 +50,11 @@ def _same_width(columns: int, target: pa.Schema) -> None:
 
 
 def execute_arrow(
-    conn: Any, sql: str, params: Sequence[Any], target: pa.Schema | None
+    conn: Any, sql: str, params: Sequence[Any] | Mapping[str, Any], target: pa.Schema | None
 ) -> Iterator[pa.RecordBatch]:
     """Yield the statement's rows as record batches, cast by position to ``target``."""
     if _is_duckdb(conn):
-        reader = conn.sql(sql, params=list(params) if params else None).to_arrow_reader(FETCH_ROWS)
+        reader = conn.sql(sql, params=params or None).to_arrow_reader(FETCH_ROWS)
         for batch in reader:
             if batch.num_rows:
                 yield _conform(batch, target)
@@ -64,7 +64,7 @@ def execute_arrow(
     cur = conn.cursor()
     try:
         # Without values, some drivers take per cent signs as they are only if no list is given.
-        cur.execute(sql, list(params)) if params else cur.execute(sql)
+        cur.execute(sql, params) if params else cur.execute(sql)
         while True:
             rows = cur.fetchmany(FETCH_ROWS)
             if not rows:
@@ -97,6 +97,28 @@ def probe_arrow_schema(conn: Any, sql: str) -> pa.Schema | None:
     return None
 
 
+def sample_arrow_schema(conn: Any, sql: str) -> pa.Schema:
+    """Arrow schema of a statement's first rows, for drivers that report no types; the null type for columns without a value."""
+    cur = conn.cursor()
+    try:
+        cur.execute(sql)
+        names = [d[0] for d in cur.description]
+        columns = list(zip(*cur.fetchmany(FETCH_ROWS))) or [()] * len(names)
+    finally:
+        cur.close()
+    return pa.schema([(name, _sampled_type(values)) for name, values in zip(names, columns)])
+
+
+def _sampled_type(values: Sequence[Any]) -> pa.DataType:
+    found = pa.array(values).type
+    if pa.types.is_decimal(found):
+        # Later rows may have more digits before the point than these.
+        return pa.decimal128(38, found.scale)
+    if pa.types.is_timestamp(found):
+        return pa.timestamp("us", found.tz)
+    return found
+
+
 def combine_small(batches: Iterator[pa.RecordBatch], target_rows: int = FETCH_ROWS) -> Iterator[pa.RecordBatch]:
     """Merge consecutive small batches (many short statements) into fuller ones."""
     pending: list[pa.RecordBatch] = []
@@ -115,5 +137,5 @@ def combine_small(batches: Iterator[pa.RecordBatch], target_rows: int = FETCH_RO
 
 
 def with_column(batch: pa.RecordBatch, name: str, value: int, target: pa.Schema) -> pa.RecordBatch:
-    arrays = list(batch.columns) + [pa.array([value] * batch.num_rows, type=pa.int64())]
+    arrays = list(batch.columns) + [pa.repeat(pa.scalar(value, pa.int64()), batch.num_rows)]
     return pa.RecordBatch.from_arrays(arrays, schema=target)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import threading
 from dataclasses import dataclass, field
-from typing import Any, Callable, Mapping
+from typing import Any, Callable, Mapping, Sequence
 
 from .dialects import Dialect, DuckDBDialect, SQLiteDialect, dialect_for_url
 
@@ -51,7 +51,7 @@ MARK = "\x00"
 
 
 def placeholders(sql: str, paramstyle: str) -> str:
-    """``sql`` with a driver's placeholders for the values marked by MARK, which are bound by position."""
+    """``sql`` with a driver's placeholders for the values marked by MARK."""
     if paramstyle == "qmark":
         return sql.replace(MARK, "?")
     if paramstyle in ("format", "pyformat"):
@@ -59,10 +59,18 @@ def placeholders(sql: str, paramstyle: str) -> str:
         return sql.replace("%", "%%").replace(MARK, "%s")
     if paramstyle in ("numeric", "named"):
         first, *rest = sql.split(MARK)
-        return first + "".join(f":{i}{text}" for i, text in enumerate(rest, 1))
+        name = ":p" if paramstyle == "named" else ":"
+        return first + "".join(f"{name}{i}{text}" for i, text in enumerate(rest, 1))
     raise ValueError(f"unknown paramstyle {paramstyle!r}")
 
 
+def bind(sql: str, values: Sequence[Any], paramstyle: str) -> tuple[str, Sequence[Any] | Mapping[str, Any]]:
+    """The statement and its values in the form that a driver takes."""
+    if not values:
+        return sql, []
+    return placeholders(sql, paramstyle), {f"p{i}": v for i, v in enumerate(values, 1)} if paramstyle == "named" else list(values)
+
+
 @dataclass(frozen=True)
 class ConnectionFactory:
     """A picklable ``connect()`` that each task calls to open its own connection."""

@@ -12,33 +12,47 @@ from __future__ import annotations
 from typing import Any, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..plans.batching import Batches
 from ..plans.spec import ReadSpec
-from ..plans.sql import counted_discovery_sql, discovery_sql, fetch_sql, key_probe_sql, output_probe_sql
+from ..plans.sql import counted_discovery_sql, discovery_sql, fetch_sql, key_probe_sql, output_probe_sql, union_sql
 from .arrow_io import (
+    FETCH_ROWS,
     arrow_to_spark,
     combine_small,
     execute_arrow,
     probe_arrow_schema,
+    sample_arrow_schema,
     spark_to_arrow,
     with_column,
 )
-from .connections import MARK, ConnectionFactory, placeholders
+from .connections import MARK, ConnectionFactory, bind
 
 
-def probe_schema(factory: ConnectionFactory, sql: str) -> StructType:
-    """Learn a statement's output types by running it with no rows on the driver."""
+#: Select lists for single keys that one statement may join; databases limit them.
+SELECTS = 200
+
+
+def probe_schema(factory: ConnectionFactory, sql: str, sample_sql: str | None = None, untyped: bool = False) -> StructType:
+    """Column names and types of a statement, found on the driver.
+
+    ``sql`` returns no rows and suffices where the driver reports types. Others
+    run ``sample_sql``, the same statement with rows, and the types of its first
+    rows' values count. A column without any value is text, or with ``untyped``
+    keeps the null type.
+    """
     conn = factory.connect()
     try:
         arrow = probe_arrow_schema(conn, sql)
+        if arrow is None:
+            arrow = sample_arrow_schema(conn, factory.dialect.first_rows(sample_sql or sql, FETCH_ROWS))
     finally:
         conn.close()
-    if arrow is None:
-        raise ValueError("the connection cannot report result types; pass schema=")
+    if not untyped:
+        arrow = pa.schema([f.with_type(pa.string()) if pa.types.is_null(f.type) else f for f in arrow])
     return arrow_to_spark(arrow)
 
 
@@ -62,7 +76,7 @@ def discover_keys(
     """
     quote = factory.dialect.quote
     if key_schema is None:
-        key_schema = probe_schema(factory, key_probe_sql(spec, quote))
+        key_schema = probe_schema(factory, key_probe_sql(spec, quote), key_probe_sql(spec, quote, rows=True))
     if count_column:
         key_schema = StructType(list(key_schema.fields) + [StructField(count_column, LongType(), True)])
     target = spark_to_arrow(key_schema)
@@ -119,7 +133,7 @@ def run_query(
     ``i`` keeping the rows whose ``MOD(int_expr, m)`` is ``i`` (NULLs in part 0).
     """
     if schema is None:
-        schema = probe_schema(factory, f"SELECT * FROM ({sql}) fanread_probe WHERE 1 = 0")
+        schema = probe_schema(factory, f"SELECT * FROM ({sql}) fanread_probe WHERE 1 = 0", sql)
     target = spark_to_arrow(schema)
     connect = factory.connect
     bound = list(params)
@@ -163,6 +177,8 @@ def fetch_batches(
     one_task_per_batch: bool = False,
     split_batches: Sequence[int] | None = None,
     ranges: bool = False,
+    each_key: bool = False,
+    rows_per_statement: int | None = None,
 ) -> DataFrame:
     """One statement per key batch (or per batch and split part), run in Spark tasks.
 
@@ -173,9 +189,12 @@ def fetch_batches(
     another on one connection; ``num_tasks`` sets another cap and
     ``one_task_per_batch`` gives every statement a task of its own. With
     ``split_batches`` (a short list of batch ids) only those batches are split.
-    ``ranges`` binds ``key BETWEEN first AND last`` for each batch of a single
-    ordered key found by discovery (a batch is a run of consecutive keys), in
-    place of an ``IN`` list of all its keys.
+    ``ranges`` binds the first and last key of each batch of ordered keys found
+    by discovery (a batch is a run of consecutive keys), in place of a list of
+    all its keys. ``each_key`` runs the select list for every key tuple by
+    itself, joined by ``UNION ALL``. With ``rows_per_statement`` the batches
+    come with their keys' row counts: each is divided into as many statements
+    as it needs, and every task reads about as many rows.
     """
     spark = batches.frame.sparkSession
     names = list(spec.names)
@@ -184,50 +203,17 @@ def fetch_batches(
     dialect = factory.dialect
     quote = dialect.quote
     parts = split[1] if split else 1
-    n_units = batches.n_batches * parts
-    selective = split_batches is not None and parts > 1
-    hot_ids = sorted(set(split_batches or ()))
-    if selective:
-        n_units = batches.n_batches + len(hot_ids) * (parts - 1)
     full_schema = out_schema
     if batch_column:
         full_schema = StructType(list(out_schema.fields) + [StructField(batch_column, LongType(), False)])
-    if n_units == 0:
+    if batches.n_batches == 0:
         return spark.createDataFrame([], full_schema)
-    if one_task_per_batch:
-        tasks = n_units
-    else:
-        cap = num_tasks or 2 * spark.sparkContext.defaultParallelism
-        tasks = max(1, min(n_units, cap))
-
-    frame = batches.frame.withColumnRenamed("batch_id", "_fr_batch") if "batch_id" in batches.frame.columns \
-        else batches.frame
-    is_hot = F.col("_fr_batch").isin(hot_ids) if hot_ids else F.lit(False)
-    if selective:
-        last = F.when(is_hot, F.lit(parts - 1)).otherwise(F.lit(0))
-        frame = frame.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_fr_sub"))
-    elif parts > 1:
-        frame = frame.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_fr_sub"))
+    if rows_per_statement is not None:
+        routed, tasks = _statements_by_rows(batches, names, rows_per_statement, num_tasks)
     else:
-        frame = frame.select("*", F.lit(0).alias("_fr_sub"))
-    # Dense statement number 0..n_units-1: a batch's parts are consecutive,
-    # and every batch after a split one moves up by the extra parts.
-    batch = F.col("_fr_batch")
-    if selective:
-        earlier = sum((F.when(batch > F.lit(h), F.lit(1)).otherwise(F.lit(0)) for h in hot_ids), F.lit(0))
-        unit = batch + F.lit(parts - 1) * earlier.cast("long") + F.col("_fr_sub")
-    else:
-        unit = batch * F.lit(parts) + F.col("_fr_sub")
-    frame = frame.select(
-        *names,
-        batch.alias("_fr_batch"),
-        F.col("_fr_sub"),
-        unit.alias("_fr_unit"),
-        (is_hot if selective else F.lit(parts > 1)).alias("_fr_split"),
-    )
-    routed = frame.repartitionById(
-        tasks, F.pmod(F.col("_fr_unit"), F.lit(tasks)).cast("int")
-    ).sortWithinPartitions("_fr_unit")
+        cap = None if one_task_per_batch else num_tasks or 2 * spark.sparkContext.defaultParallelism
+        routed, tasks = _statements(batches, names, parts, split_batches, cap)
+    routed = routed.repartitionById(tasks, F.col("_fr_task").cast("int")).sortWithinPartitions("_fr_batch", "_fr_sub")
 
     data_target = spark_to_arrow(out_schema)
     full_target = spark_to_arrow(full_schema)
@@ -236,25 +222,33 @@ def fetch_batches(
     split_expr = split[0] if split else None
     add_batch = bool(batch_column)
 
-    def statement(tuples: list[tuple], sub: int, is_split: bool) -> tuple[str, list[Any]]:
-        if ranges:
-            values = [t[0] for t in tuples if t[0] is not None]
-            parts_, params = [], []
-            if values:
-                parts_.append(f"{key_exprs[0]} BETWEEN {MARK} AND {MARK}")
-                params = [min(values), max(values)]
-            if len(values) < len(tuples):
-                parts_.append(f"{key_exprs[0]} IS NULL")
-            pred = " OR ".join(parts_)
-        else:
-            pred, params = dialect.bound_predicate(key_exprs, tuples, MARK)
-        if split_expr is not None and is_split:
-            part = f"{dialect.mod(split_expr, parts)} = {sub}"
+    def predicate(tuples: list[tuple]) -> tuple[str, list[Any]]:
+        if not ranges:
+            return dialect.bound_predicate(key_exprs, tuples, MARK)
+        first, last = min(tuples, key=_rank), max(tuples, key=_rank)
+        if len(names) > 1:
+            low, params = dialect.from_key(key_exprs, first, MARK)
+            high, more = dialect.before_key(key_exprs, last, MARK, included=True)
+            return f"{low} AND {high}", params + more
+        if last[0] is None:
+            return f"{key_exprs[0]} IS NULL", []
+        lowest = min((t for t in tuples if t[0] is not None), key=_rank)
+        null = f" OR {key_exprs[0]} IS NULL" if first[0] is None else ""
+        return f"{key_exprs[0]} BETWEEN {MARK} AND {MARK}{null}", [*lowest, *last]
+
+    def statements(tuples: list[tuple], sub: int, n_parts: int) -> Iterator[tuple[str, list[Any]]]:
+        if each_key:
+            for at in range(0, len(tuples), SELECTS):
+                found = [predicate([t]) for t in tuples[at : at + SELECTS]]
+                yield union_sql(spec, [p for p, _ in found], quote), [v for _, params in found for v in params]
+            return
+        pred, params = predicate(tuples)
+        if n_parts > 1:
+            part = f"{dialect.mod(split_expr, n_parts)} = {sub}"
             if sub == 0:
                 part = f"({part} OR ({split_expr}) IS NULL)"
             pred = f"({pred}) AND {part}"
-        sql = fetch_sql(spec, pred, quote, per_key=per_key)
-        return (placeholders(sql, paramstyle) if params else sql), [dialect.bindable(v) for v in params]
+        yield fetch_sql(spec, pred, quote, per_key=per_key), params
 
     def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conn = None
@@ -263,25 +257,23 @@ def fetch_batches(
 
         def flush():
             nonlocal conn
-            unit, batch_id, sub, is_split = current
-            sql, params = statement(tuples, sub, is_split)
-            if conn is None:
-                conn = connect()
-            for rb in execute_arrow(conn, sql, params, data_target):
-                yield with_column(rb, batch_column, batch_id, full_target) if add_batch else rb
+            batch_id, sub, n_parts = current
+            for sql, params in statements(tuples, sub, n_parts):
+                if conn is None:
+                    conn = connect()
+                for rb in execute_arrow(conn, *bind(sql, [dialect.bindable(v) for v in params], paramstyle), data_target):
+                    yield with_column(rb, batch_column, batch_id, full_target) if add_batch else rb
 
         try:
             for rb in inputs:
                 cols = rb.to_pydict()
-                units, ids, subs = cols["_fr_unit"], cols["_fr_batch"], cols["_fr_sub"]
-                splits = cols["_fr_split"]
-                key_cols = [cols[n] for n in names]
-                for i in range(rb.num_rows):
-                    if current is not None and units[i] != current[0]:
+                units = list(zip(cols["_fr_batch"], cols["_fr_sub"], cols["_fr_parts"]))
+                for unit, key in zip(units, zip(*(cols[n] for n in names))):
+                    if current is not None and unit != current:
                         yield from flush()
                         tuples = []
-                    current = (units[i], ids[i], subs[i], splits[i])
-                    tuples.append(tuple(c[i] for c in key_cols))
+                    current = unit
+                    tuples.append(key)
             if current is not None:
                 yield from flush()
         finally:
@@ -294,10 +286,88 @@ def fetch_batches(
     return routed.mapInArrow(run_combined, full_schema)
 
 
+def _rank(key: tuple) -> list[tuple]:
+    """Sorts key tuples as Spark does: NULL first, NaN last."""
+    return [(0, 0) if v is None else (2, 0) if v != v else (1, v) for v in key]
+
+
+def _statements(
+    batches: Batches, names: Sequence[str], parts: int, split_batches: Sequence[int] | None, cap: int | None
+) -> tuple[DataFrame, int]:
+    """The keys of each statement with the task that runs it, and the number of tasks.
+
+    Every batch, or only ``split_batches``, is divided into ``parts``
+    statements. They are numbered without gaps, so that all tasks get equally
+    many.
+    """
+    hot_ids = sorted(set(split_batches or ()))
+    batch = F.col("batch_id")
+    if split_batches is None:
+        n_units, n_parts, earlier = batches.n_batches * parts, F.lit(parts), batch
+    else:
+        n_units = batches.n_batches + len(hot_ids) * (parts - 1)
+        n_parts = F.when(batch.isin(hot_ids), parts).otherwise(1) if hot_ids else F.lit(1)
+        earlier = sum((F.when(batch > h, 1).otherwise(0) for h in hot_ids), F.lit(0))
+    unit = batch + earlier * (parts - 1) + F.col("_fr_sub")
+    tasks = min(n_units, cap) if cap else n_units
+    frame = batches.frame.withColumn("_fr_parts", n_parts).withColumn("_fr_sub", F.explode(F.sequence(F.lit(0), F.col("_fr_parts") - 1)))
+    return frame.select(*names, batch.alias("_fr_batch"), "_fr_sub", "_fr_parts", F.pmod(unit, F.lit(tasks)).alias("_fr_task")), tasks
+
+
+def _statements_by_rows(batches: Batches, names: Sequence[str], rows: int, num_tasks: int | None) -> tuple[DataFrame, int]:
+    """Like ``_statements``, for about ``rows`` rows a statement, from the rows of each key and of the keys before it."""
+    total = batches.frame.agg(F.sum("fr_rows")).first()[0] or 1
+    tasks = num_tasks or -(-total // rows)
+    batch = Window.partitionBy("batch_id")
+    frame = batches.frame.select("*", F.sum("fr_rows").over(batch).alias("_fr_rows"), F.min("fr_before").over(batch).alias("_fr_start"))
+    frame = frame.withColumn("_fr_parts", F.greatest(F.lit(1), F.ceil(F.col("_fr_rows") / rows)).cast("int"))
+    frame = frame.withColumn("_fr_sub", F.explode(F.sequence(F.lit(0), F.col("_fr_parts") - 1)))
+    start = F.col("_fr_start") + F.col("_fr_rows") * F.col("_fr_sub") / F.col("_fr_parts")
+    task = F.least(F.floor(start / total * tasks), F.lit(tasks - 1))
+    return frame.select(*names, F.col("batch_id").alias("_fr_batch"), "_fr_sub", "_fr_parts", task.alias("_fr_task")), tasks
+
+
+def fetch_ranges(
+    spark: SparkSession,
+    factory: ConnectionFactory,
+    spec: ReadSpec,
+    bounds: DataFrame,
+    n_ranges: int,
+    key_exprs: Sequence[str],
+    out_schema: StructType,
+    range_column: str,
+) -> DataFrame:
+    """One statement, in a task of its own, for each row of ``bounds``.
+
+    ``first`` and ``next`` are structs of key values: a range starts at the one
+    and ends before the other; null leaves it open. ``range_id`` counts from 0.
+    """
+    full_schema = StructType(list(out_schema.fields) + [StructField(range_column, LongType(), False)])
+    data_target, full_target = spark_to_arrow(out_schema), spark_to_arrow(full_schema)
+    connect, dialect, paramstyle = factory.connect, factory.dialect, factory.paramstyle
+
+    def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in inputs for row in batch.to_pylist()):
+            low, params = dialect.from_key(key_exprs, list(row["first"].values()), MARK) if row["first"] else ("1 = 1", [])
+            high, more = dialect.before_key(key_exprs, list(row["next"].values()), MARK) if row["next"] else ("1 = 1", [])
+            bound = bind(fetch_sql(spec, f"{low} AND {high}", dialect.quote), [dialect.bindable(v) for v in params + more], paramstyle)
+            conn = connect()
+            try:
+                for found in execute_arrow(conn, *bound, data_target):
+                    yield with_column(found, range_column, row["range_id"], full_target)
+            finally:
+                conn.close()
+
+    routed = bounds.select("range_id", "first", "next").repartitionById(n_ranges, F.col("range_id").cast("int"))
+    return routed.mapInArrow(run, full_schema)
+
+
 def output_schema(
-    factory: ConnectionFactory, spec: ReadSpec, per_key: bool = False
+    factory: ConnectionFactory, spec: ReadSpec, per_key: bool = False, untyped: bool = False
 ) -> StructType:
-    return probe_schema(factory, output_probe_sql(spec, factory.dialect.quote, per_key=per_key))
+    quote = factory.dialect.quote
+    with_rows = output_probe_sql(spec, quote, per_key=per_key, rows=True)
+    return probe_schema(factory, output_probe_sql(spec, quote, per_key=per_key), with_rows, untyped)
 
 
 def fetch_each(
@@ -356,7 +426,7 @@ def fetch_each(
                     for out in execute_arrow(conn, sql, bound, data_target):
                         if n_carry:
                             arrays = [
-                                pa.array([columns[j][i]] * out.num_rows, type=full_target.field(j).type)
+                                pa.repeat(pa.scalar(columns[j][i], full_target.field(j).type), out.num_rows)
                                 for j in range(n_carry)
                             ] + list(out.columns)
                             yield pa.RecordBatch.from_arrays(arrays, schema=full_target)

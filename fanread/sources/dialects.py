@@ -15,6 +15,14 @@ import math
 from typing import Any, Sequence
 
 
+def any_of(terms: Sequence[str], most: int = 50) -> str:
+    """The terms joined by OR, as a tree: some databases limit how deep an expression may be."""
+    terms = list(terms)
+    while len(terms) > most:
+        terms = [f"({' OR '.join(terms[i : i + most])})" for i in range(0, len(terms), most)]
+    return " OR ".join(terms) if terms else "1 = 0"
+
+
 class Dialect:
     """ANSI-flavoured defaults, used as is for DuckDB."""
 
@@ -33,6 +41,10 @@ class Dialect:
         """Non-negative remainder of an integer expression."""
         return f"MOD(MOD({expr}, {m}) + {m}, {m})"
 
+    def first_rows(self, sql: str, n: int) -> str:
+        """A query cut off after ``n`` rows, so that a driver which reads whole results stays small."""
+        return f"{sql} LIMIT {n}"
+
     # -------------------------------------------------------- bound values
     def bindable(self, value: Any) -> Any:
         """A key value in a form that the database's driver can bind."""
@@ -68,7 +80,35 @@ class Dialect:
                     ands.append(f"{k} = {mark}")
                     params.append(v)
             ors.append("(" + " AND ".join(ands) + ")")
-        return (" OR ".join(ors) if ors else "1 = 0"), params
+        return any_of(ors), params
+
+    # ------------------------------------------------------------ key ranges
+    #: Makes a comparison of texts follow their code points, whatever the column's own order; None where the database has no such form.
+    code_point_order: str | None = None
+
+    def from_key(self, key_exprs: Sequence[str], values: Sequence[Any], mark: str = "?") -> tuple[str, list[Any]]:
+        """Predicate true for key tuples at or after ``values``, in the order of the keys in turn with NULL first."""
+        (k, *others), (value, *rest) = key_exprs, values
+        if not others:
+            return ("1 = 1", []) if value is None else (f"{k} >= {mark}", [value])
+        later, params = self.from_key(others, rest, mark)
+        if value is None:
+            return f"({k} IS NOT NULL OR {later})", params
+        return f"({k} > {mark} OR ({k} = {mark} AND {later}))", [value, value, *params]
+
+    def before_key(
+        self, key_exprs: Sequence[str], values: Sequence[Any], mark: str = "?", included: bool = False
+    ) -> tuple[str, list[Any]]:
+        """Predicate true for key tuples before ``values``, and for ``values`` itself if it is ``included``."""
+        (k, *others), (value, *rest) = key_exprs, values
+        if not others:
+            if value is None:
+                return (f"{k} IS NULL" if included else "1 = 0"), []
+            return f"({k} IS NULL OR {k} {'<=' if included else '<'} {mark})", [value]
+        earlier, params = self.before_key(others, rest, mark, included)
+        if value is None:
+            return f"({k} IS NULL AND {earlier})", params
+        return f"({k} IS NULL OR {k} < {mark} OR ({k} = {mark} AND {earlier}))", [value, value, *params]
 
     # ------------------------------------------------------------ literals
     def literal(self, value: Any) -> str:
@@ -140,7 +180,7 @@ class Dialect:
                 for k, v in zip(key_exprs, t)
             ]
             ors.append("(" + " AND ".join(ands) + ")")
-        return " OR ".join(ors) if ors else "1 = 0"
+        return any_of(ors)
 
     def needs_exact_string_guard(self, tuples: Sequence[tuple]) -> bool:
         return False
@@ -152,10 +192,18 @@ class Dialect:
 
 class DuckDBDialect(Dialect):
     name = "duckdb"
+    code_point_order = 'COLLATE "binary"'
+
+    def timestamp_literal(self, ts: _dt.datetime) -> str:
+        # An instant must not depend on the time zone of the database session.
+        if ts.tzinfo is not None:
+            return f"TIMESTAMPTZ '{ts.astimezone(_dt.timezone.utc).isoformat(sep=' ', timespec='microseconds')}'"
+        return super().timestamp_literal(ts)
 
 
 class SQLiteDialect(Dialect):
     name = "sqlite"
+    code_point_order = "COLLATE BINARY"
 
     def bindable(self, value: Any) -> Any:
         # The driver has no decimals; a numeric column compares with the number that the text spells.
