@@ -122,8 +122,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, keep_rows: bool = Fal
     and empty texts have no words and fail; repeated rows are judged alike.
     """
     row = [F.struct("*").alias("row")] if keep_rows else []
+    # As the field of a struct, a null language equals itself in joins.
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    measured = text_counts(documents.select("doc_id", "text", F.col("lang").alias("stratum"), *row)).drop("text")
+    measured = text_counts(documents.select("doc_id", "text", F.struct("lang").alias("stratum"), *row)).drop("text")
     carried = ["row"] if keep_rows else []
     measured = materialize(measured.select("doc_id", "stratum", *counts, measures().alias("measures"), *carried))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
