@@ -46,7 +46,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in b",." and word[-2:-1].isalpha():
@@ -67,11 +67,13 @@ class WordIds(dict):
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def text(self, text: str) -> bytes:
-        if any(t in text for t in self.special):
+        lowered = text.encode("utf-8", "replace").lower()
+        # Only the tokenizer knows a special token from the same text in capitals, which is ordinary.
+        if any(t in lowered for t in self.special):
             return self.whole(text)
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ")))
+        return b"".join(map(self.__getitem__, lowered.replace(b"\n", b" ").split(b" ")))
 
 
 _loaded: dict[str, WordIds] = {}
