@@ -29,7 +29,9 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+#: A per cent sign that was escaped again and again is read in one step.
+AGAIN = re.compile("%(?:25)+(?=[0-9A-Fa-f]{2})")
+ESCAPED = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: The next line of wrapped base64; the second group is there if other text follows on that line.
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?=([ \t]*[\w.:!?,])?)")
@@ -51,7 +53,7 @@ def search(text: str) -> list[tuple[str, int, int]]:
 def unescape(run: str) -> str:
     """The characters behind one run of escapes of the same form."""
     if run[0] == "%":
-        return binascii.unhexlify(run.replace("%", "")).decode("utf-8", "replace")
+        return binascii.unhexlify(AGAIN.sub("%", run).replace("%", "")).decode("utf-8", "replace")
     if run[0] == "&":
         code = int(run[3:-1], 16) if run[2] in "xX" else int(run[2:-1])
         return chr(code) if 0 < code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
@@ -107,32 +109,44 @@ def base64_runs(text: str) -> Iterator[tuple[str, Span]]:
             yield "".join(lines), (m.start(), done)
 
 
+def opened(data: bytes) -> bytes:
+    """``data`` decompressed, with all members of a gzip file; as it is if it is not compressed after all."""
+    out, size = [], 0
+    while data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
+        member = zlib.decompressobj(47)
+        try:
+            out.append(member.decompress(data, LAYER_BYTES - size))
+        except zlib.error:
+            break
+        size += len(out[-1])
+        if member.unconsumed_tail or size >= LAYER_BYTES:
+            raise OverflowError
+        data = member.unused_data
+    return b"".join(out) + data
+
+
 def unpacked(run: str) -> list[str]:
     """What the base64 ``run`` may hide, decompressed if need be.
 
-    Bytes that are not UTF-8 are read as Latin-1, which leaves every ASCII
-    character in place. Zero bytes hint at UTF-16, so both byte orders are read
-    then. Raises OverflowError when the run unpacks to more than LAYER_BYTES.
+    Other characters of base64, such as those of a path, may stand before it, so
+    the run is read from each of its first four characters and from where a
+    gzip file starts. Bytes that are not UTF-8 are read as Latin-1, which leaves
+    every ASCII character in place. Zero bytes hint at UTF-16, so both byte
+    orders are read then. Raises OverflowError when the run unpacks to more than
+    LAYER_BYTES.
     """
-    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(digits) % 4 == 1:
-        digits = digits[:-1]
-    data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-        opened = zlib.decompressobj(47)
+    digits, texts = run.rstrip("=").replace("-", "+").replace("_", "/"), []
+    for start in sorted({0, 1, 2, 3, max(0, digits.find("H4sI"))}):
+        part = digits[start:]
+        if len(part) % 4 == 1:
+            part = part[:-1]
+        data = opened(base64.b64decode(part + "=" * (-len(part) % 4)))
         try:
-            data = opened.decompress(data, LAYER_BYTES)
-        except zlib.error:
-            pass  # Not compressed after all: the bytes are searched as they are.
-        else:
-            if opened.unconsumed_tail:
-                raise OverflowError
-    try:
-        texts = [data.decode("utf-8")]
-    except UnicodeDecodeError:
-        texts = [data.decode("latin-1")]
-    if b"\0" in data:
-        texts += [data.decode(order, "replace") for order in ("utf-16-le", "utf-16-be")]
+            texts.append(data.decode("utf-8"))
+        except UnicodeDecodeError:
+            texts.append(data.decode("latin-1"))
+        if b"\0" in data:
+            texts += [data.decode(order, "replace") for order in ("utf-16-le", "utf-16-be")]
     return texts
 
 
