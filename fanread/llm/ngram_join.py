@@ -33,8 +33,10 @@ PARTS = 64
 COMMON = 20
 #: Multipliers that put shingles in further orders.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-#: Groups are compared in blocks of about this many shingles.
+#: Groups are compared in blocks of about this many shingles
 BLOCK = 1 << 17
+#: and documents at most.
+DOCUMENTS = 1000
 
 PAIR = ("leader", "i", "j")
 
@@ -199,7 +201,9 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     wanted = materialize(first.join(members.select("node").distinct(), "node"))
     sets = maybe_among(texts, "doc_id", wanted.select("first.doc_id")).select("text").mapInArrow(setter, "node long, shingles binary")
-    blocks = members.join(wanted, "node").groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    # A repeated row has its set only once; the join below needs the same shuffle.
+    sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
+    blocks = members.join(wanted, "node").groupBy("leader").agg(F.ceil(F.greatest(F.sum("size") / BLOCK, F.count("*") / DOCUMENTS)).cast("int").alias("blocks"))
     entries = members.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     entries = entries.select("leader", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).join(sets, "node")

@@ -133,6 +133,9 @@ def test_certified_rules_reject_bad_documents(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality")).where("doc_id % 3 > 0")
     got = quality_rules.judge_quality(docs, labels).groupBy((F.col("doc_id") % 4 > 0).alias("good")).agg(F.avg(F.col("kept").cast("int")).alias("kept"))
     assert {r["good"]: r["kept"] for r in got.collect()} == {True: 1.0, False: 0.0}
+    # A missing language is a stratum like any other.
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert quality_rules.judge_quality(unknown, labels).where("kept").count() == 1800
 
 
 def test_vector_links(spark):
@@ -172,14 +175,15 @@ def test_packed_pieces(documents, texts):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     loaded = Tokenizer.from_file(path)
     odd = "É ΑΣ. don't, x.,. 12,3 a\x1cb <|endoftext|> z"
-    docs = documents.unionByName(documents.sparkSession.createDataFrame([(900, odd, "", "")], documents.schema))
+    capitals = "a <|ENDOFTEXT|> b <|StartOfText|>"
+    docs = documents.unionByName(documents.sparkSession.createDataFrame([(900, odd, "", ""), (901, capitals, "", "")], documents.schema))
     got = packing.pack(docs, path, 256).collect()
     by_doc, by_sequence = {}, {}
     for r in got:
         assert r["checksum"] == zlib.crc32(r["token_ids"]) and len(r["token_ids"]) == 4 * r["length"]
         by_doc.setdefault(r["doc_id"], {})[r["piece"]] = np.frombuffer(r["token_ids"], "<u4").tolist()
         by_sequence.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
-    for i, text in [*enumerate(texts), (900, odd)]:
+    for i, text in [*enumerate(texts), (900, odd), (901, capitals)]:
         want = loaded.encode(text or "", add_special_tokens=False).ids + [1]
         assert [by_doc[i][k] for k in sorted(by_doc[i])] == [want[k : k + 256] for k in range(0, len(want), 256)]
     for spans in by_sequence.values():
@@ -203,6 +207,17 @@ def test_similar_groups(documents, texts):
     assert {i: (got[i]["n_shingles"], got[i]["component_id"]) for i in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_very_many_copies_and_short_documents(spark):
+    rng = random.Random(17)
+    text = prose(rng, 3000)
+    near = text.replace(text.split()[50], "changed", 1)
+    copies = spark.range(8000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    short = spark.range(10, 6010).select(F.col("id").alias("doc_id"), F.concat(F.lit("the same few words of a form that everybody sends with the number "), F.col("id")).alias("text"))
+    docs = copies.unionByName(short).unionByName(spark.createDataFrame([(0, near)], "doc_id long, text string"))
+    got = ngram_join.group_similar(docs.repartition(8)).groupBy("component_id").count().collect()
+    assert {r["component_id"]: r["count"] for r in got} == {0: 8001, 10: 6000}
+
+
 def test_linked_pairs_match_brute_force():
     rng = np.random.default_rng(7)
     base = rng.integers(0, 2**63, 200, np.uint64)
@@ -318,6 +333,21 @@ def test_secrets_in_layers(spark):
     assert spans(5) == [("access", 0, 20)] and spans(6) == [("hex", 0, 16)]
 
 
+def test_secrets_behind_a_path_and_in_later_members():
+    # The credential is made up for the test.
+    key = b"token = abcdefghijkl123"
+    for secret in (key, gzip.compress(key), gzip.compress(b"nothing ") + gzip.compress(key)):
+        run = base64.b64encode(secret).decode()
+        for path in ("", "/api/v1/", "/a/", "/ab/", "x/"):
+            found = secret_scan.search_layers(f"https://host.example{path or ' '}{run}")
+            assert found and {kind for kind, *_ in found} == {"assign"}
+
+
+def test_long_chains_of_escapes():
+    text = "%" + "25" * 100_000 + "41 token%3Dabcdefghijkl"
+    assert ("assign", len(text) - 20, len(text)) in secret_scan.search_layers(text)
+
+
 def test_secrets_in_every_place_of_a_layer():
     # The credential is made up for the test.
     run = base64.b64encode(b"token = abcdefghijkl123").decode()
