@@ -43,7 +43,7 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
-def count_words(batches: Iterator[pa.RecordBatch], most: int = 300_000) -> Iterator[pa.RecordBatch]:
+def count_words(batches: Iterator[pa.RecordBatch], most: int = 100_000) -> Iterator[pa.RecordBatch]:
     """For mapInArrow: occurrences of each word, summed over up to ``most`` words at a time."""
     counts: Counter = Counter()
     for batch in batches:
@@ -95,7 +95,7 @@ def encode_words(found: DataFrame, pieces: DataFrame, longest: int) -> DataFrame
 class Dictionary(dict):
     """Ids of words as bytes; words that it lacks are encoded and kept until there are too many."""
 
-    def __init__(self, known: dict[str, bytes], model: str, most: int = 400_000):
+    def __init__(self, known: dict[str, bytes], model: str, most: int = 120_000):
         super().__init__(known)
         self.known, self.model, self.most = known, load(model), most
 
@@ -112,6 +112,13 @@ class Dictionary(dict):
 _last: dict[int, Dictionary] = {}
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of so many rows: ids take several times the memory of their text while they are put together."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def encoder(known, number: int, model: str):
     """A function for mapInArrow: the ids of each text."""
 
@@ -120,7 +127,7 @@ def encoder(known, number: int, model: str):
             _last.clear()
             _last[number] = Dictionary(known.value, model)
         ids = _last[number]
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [b"".join(map(ids.__getitem__, words(text))) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -157,7 +164,7 @@ def decoder(model: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load(model)
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [loaded.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("token_ids"), pa.array(texts, pa.string())], ["row", "token_ids", "text"])
 
