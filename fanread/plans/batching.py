@@ -89,7 +89,9 @@ def number_keys(
         F.spark_partition_id().alias("_fr_part"),
         F.monotonically_increasing_id().alias("_fr_mono"),
     )
-    counts = {r["_fr_part"]: r["count"] for r in tagged.groupBy("_fr_part").count().collect()}
+    weight = F.sum(rows) if rows else F.lit(0)
+    parts = tagged.groupBy("_fr_part").agg(F.count(F.lit(1)).alias("k"), weight.alias("n")).collect()
+    counts = {r["_fr_part"]: r["k"] for r in parts}
     n_parts = max(counts) + 1
     offsets, running = [], 0
     for p in range(n_parts):
@@ -99,7 +101,7 @@ def number_keys(
     local = F.col("_fr_mono") - F.shiftleft(F.col("_fr_part").cast("long"), 33)
     if rows is None:
         return tagged.select(*names, *carry, (offset + local).alias(index_column)), running
-    sums = {r["_fr_part"]: r["n"] for r in tagged.groupBy("_fr_part").agg(F.sum(rows).alias("n")).collect()}
+    sums = {r["_fr_part"]: r["n"] for r in parts}
     starts = [0, *accumulate(sums.get(p, 0) for p in range(n_parts))]
     start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), F.col("_fr_part") + 1)
     earlier = Window.partitionBy("_fr_part").orderBy("_fr_mono").rowsBetween(Window.unboundedPreceding, -1)
