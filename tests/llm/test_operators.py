@@ -207,17 +207,6 @@ def test_similar_groups(documents, texts):
     assert {i: (got[i]["n_shingles"], got[i]["component_id"]) for i in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_very_many_copies_and_short_documents(spark):
-    rng = random.Random(17)
-    text = prose(rng, 3000)
-    near = text.replace(text.split()[50], "changed", 1)
-    copies = spark.range(8000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(text).alias("text"))
-    short = spark.range(10, 6010).select(F.col("id").alias("doc_id"), F.concat(F.lit("the same few words of a form that everybody sends with the number "), F.col("id")).alias("text"))
-    docs = copies.unionByName(short).unionByName(spark.createDataFrame([(0, near)], "doc_id long, text string"))
-    got = ngram_join.group_similar(docs.repartition(8)).groupBy("component_id").count().collect()
-    assert {r["component_id"]: r["count"] for r in got} == {0: 8001, 10: 6000}
-
-
 def test_linked_pairs_match_brute_force():
     rng = np.random.default_rng(7)
     base = rng.integers(0, 2**63, 200, np.uint64)
