@@ -190,9 +190,9 @@ def read_partitioned(
                   key. Batches with more than ``n`` rows are read as several
                   statements on ``MOD(expr, parts)``, small ones share a task,
                   and there are as many tasks as ``n`` rows each need.
-    range_predicates: on JDBC, use one ``BETWEEN`` range per batch for a
-                  single integer, decimal, date or timestamp key even below
-                  ``max_driver_keys`` (connection factories always do).
+    range_predicates: on JDBC, read each batch as a range of keys instead of a
+                  list even below ``max_driver_keys`` (connection factories
+                  do so for numbers, dates and timestamps).
     """
     spec = validate_all(_spec(source, keys, set_size, select, where, prefix_sql, key_names), connection)
     declared = parse_schema(spark, schema)

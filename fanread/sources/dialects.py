@@ -45,6 +45,10 @@ class Dialect:
         """A query cut off after ``n`` rows, so that a driver which reads whole results stays small."""
         return f"{sql} LIMIT {n}"
 
+    def in_order(self, sql: str, terms: Sequence[str]) -> str:
+        """A query that keeps its order, by ``terms``, when it is read as the subquery of another."""
+        return f"{sql} ORDER BY {', '.join(terms)}"
+
     # -------------------------------------------------------- bound values
     def bindable(self, value: Any) -> Any:
         """A key value in a form that the database's driver can bind."""
@@ -111,12 +115,15 @@ class Dialect:
         return f"({k} IS NULL OR {k} < {mark} OR ({k} = {mark} AND {earlier}))", [value, value, *params]
 
     # ------------------------------------------------------------ literals
+    #: How false and true are written.
+    truth = ("FALSE", "TRUE")
+
     def literal(self, value: Any) -> str:
         """SQL literal for a key value; raises for values with no exact rule."""
         if value is None:
             raise ValueError("NULL has no literal; use IS NULL")
         if isinstance(value, bool):
-            return "TRUE" if value else "FALSE"
+            return self.truth[value]
         if isinstance(value, int):
             return str(value)
         if isinstance(value, float):
@@ -125,7 +132,7 @@ class Dialect:
                     "NaN and infinite keys cannot be written as literals; "
                     "read through a connection factory, which binds them"
                 )
-            return repr(value)
+            return self.double_literal(value)
         if isinstance(value, decimal.Decimal):
             if not value.is_finite():
                 raise ValueError("non-finite decimal key")
@@ -137,7 +144,7 @@ class Dialect:
         if isinstance(value, _dt.date):
             return self.date_literal(value)
         if isinstance(value, (bytes, bytearray)):
-            return "X'" + bytes(value).hex().upper() + "'"
+            return self.binary_literal(bytes(value).hex().upper())
         raise ValueError(
             f"no literal rule for key type {type(value).__name__}; "
             "read through a connection factory, which binds values"
@@ -149,13 +156,22 @@ class Dialect:
             body = body.replace("\\", "\\\\")
         return "'" + body + "'"
 
+    def double_literal(self, value: float) -> str:
+        return repr(value)
+
+    def binary_literal(self, digits: str) -> str:
+        return f"X'{digits}'"
+
     def date_literal(self, d: _dt.date) -> str:
         return f"DATE '{d.isoformat()}'"
 
     def timestamp_literal(self, ts: _dt.datetime) -> str:
-        if ts.tzinfo is not None:
-            ts = ts.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return f"TIMESTAMP '{ts.isoformat(sep=' ', timespec='microseconds')}'"
+        return f"TIMESTAMP '{utc_text(ts)}'"
+
+    def written(self, predicate: str, values: Sequence[Any], mark: str) -> str:
+        """A predicate with literals in the place of its marks."""
+        first, *rest = predicate.split(mark)
+        return first + "".join(self.literal(v) + text for v, text in zip(values, rest, strict=True))
 
     def equals_literal(self, expr: str, value: Any) -> str:
         """Exact equality of ``expr`` with a non-NULL value, as literal SQL."""
@@ -218,9 +234,7 @@ class SQLiteDialect(Dialect):
         return f"'{d.isoformat()}'"
 
     def timestamp_literal(self, ts: _dt.datetime) -> str:
-        if ts.tzinfo is not None:
-            ts = ts.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return f"'{ts.isoformat(sep=' ', timespec='microseconds')}'"
+        return f"'{utc_text(ts)}'"
 
 
 class DerbyDialect(Dialect):
@@ -238,9 +252,7 @@ class DerbyDialect(Dialect):
         return f"DATE('{d.isoformat()}')"
 
     def timestamp_literal(self, ts: _dt.datetime) -> str:
-        if ts.tzinfo is not None:
-            ts = ts.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        return f"TIMESTAMP('{ts.isoformat(sep=' ', timespec='microseconds')}')"
+        return f"TIMESTAMP('{utc_text(ts)}')"
 
     def equals_literal(self, expr: str, value: Any) -> str:
         if isinstance(value, str):
@@ -265,15 +277,115 @@ class MySQLDialect(Dialect):
     def quote(self, name: str) -> str:
         return "`" + name.replace("`", "``") + "`"
 
+    def in_order(self, sql: str, terms: Sequence[str]) -> str:
+        # Without a limit, the order of a subquery is dropped.
+        return f"{super().in_order(sql, terms)} LIMIT {2**63 - 1}"
+
+    def double_literal(self, value: float) -> str:
+        return with_exponent(value)
+
+
+class PostgreSQLDialect(Dialect):
+    name = "postgresql"
+    code_point_order = 'COLLATE "C"'
+
+    def timestamp_literal(self, ts: _dt.datetime) -> str:
+        # An instant must not depend on the time zone of the database session.
+        if ts.tzinfo is not None:
+            return f"TIMESTAMPTZ '{utc_text(ts)}+00'"
+        return super().timestamp_literal(ts)
+
+    def binary_literal(self, digits: str) -> str:
+        return f"'\\x{digits}'::bytea"
+
+
+class SQLServerDialect(Dialect):
+    """Microsoft SQL Server: names in square brackets, no boolean type, no MOD."""
+
+    name = "sqlserver"
+    truth = ("0", "1")
+
+    def quote(self, name: str) -> str:
+        return "[" + name.replace("]", "]]") + "]"
+
+    def mod(self, expr: str, m: int) -> str:
+        return f"((({expr}) % {m}) + {m}) % {m}"
+
+    def first_rows(self, sql: str, n: int) -> str:
+        return f"{sql} ORDER BY (SELECT NULL) OFFSET 0 ROWS FETCH NEXT {n} ROWS ONLY"
+
+    def in_order(self, sql: str, terms: Sequence[str]) -> str:
+        # A subquery may only be ordered together with a limit.
+        return f"{super().in_order(sql, terms)} OFFSET 0 ROWS FETCH NEXT {2**63 - 1} ROWS ONLY"
+
+    def string_literal(self, s: str) -> str:
+        # Without the N, characters outside the database's code page turn into question marks.
+        return "N" + super().string_literal(s)
+
+    def double_literal(self, value: float) -> str:
+        return with_exponent(value)
+
+    def binary_literal(self, digits: str) -> str:
+        return f"0x{digits}"
+
+    def date_literal(self, d: _dt.date) -> str:
+        return f"CAST('{d.isoformat()}' AS DATE)"
+
+    def timestamp_literal(self, ts: _dt.datetime) -> str:
+        # A DATETIME2 compared with a column that has an offset counts as UTC.
+        return f"CAST('{utc_text(ts)}' AS DATETIME2(6))"
+
+
+class OracleDialect(Dialect):
+    """Oracle Database, which takes at most 1,000 values in a list and reads '' as NULL."""
+
+    name = "oracle"
+    max_in_list = 1000
+    truth = ("0", "1")
+
+    def first_rows(self, sql: str, n: int) -> str:
+        return f"{sql} FETCH FIRST {n} ROWS ONLY"
+
+    def double_literal(self, value: float) -> str:
+        # Without the suffix this would be a NUMBER, which ends at 1e-130.
+        return f"{value!r}d"
+
+    def binary_literal(self, digits: str) -> str:
+        return f"HEXTORAW('{digits}')"
+
+    def date_literal(self, d: _dt.date) -> str:
+        return f"DATE '{d.isoformat()}'"
+
+    def timestamp_literal(self, ts: _dt.datetime) -> str:
+        return f"TIMESTAMP '{utc_text(ts)}{' +00:00' if ts.tzinfo is not None else ''}'"
+
+
+def with_exponent(value: float) -> str:
+    """A number that is read as a double, not as a decimal."""
+    return repr(value) if "e" in repr(value) else f"{value!r}e0"
+
+
+def utc_text(ts: _dt.datetime) -> str:
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return ts.isoformat(sep=" ", timespec="microseconds")
+
+
+#: The dialect for each kind of JDBC URL.
+DIALECTS = {
+    "derby": DerbyDialect,
+    "sqlite": SQLiteDialect,
+    "duckdb": DuckDBDialect,
+    "mysql": MySQLDialect,
+    "mariadb": MySQLDialect,
+    "postgresql": PostgreSQLDialect,
+    "sqlserver": SQLServerDialect,
+    "oracle": OracleDialect,
+}
+
 
 def dialect_for_url(url: str) -> Dialect:
-    lowered = url.lower()
-    if lowered.startswith("jdbc:derby:"):
-        return DerbyDialect()
-    if lowered.startswith("jdbc:sqlite:"):
-        return SQLiteDialect()
-    if lowered.startswith("jdbc:duckdb:"):
-        return DuckDBDialect()
-    if lowered.startswith("jdbc:mysql:") or lowered.startswith("jdbc:mariadb:"):
-        return MySQLDialect()
-    return Dialect()
+    kind = url.lower().removeprefix("jdbc:").split(":")[0]
+    if kind not in DIALECTS:
+        raise ValueError(f"no dialect is known for {kind!r} databases; give one in JdbcSettings, such as Dialect() for standard SQL")
+    return DIALECTS[kind]()

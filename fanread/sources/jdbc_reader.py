@@ -6,8 +6,10 @@ SQL text, so key values are rendered as escaped literals by the dialect.
 They have to be known on the driver. A single integer, decimal, date or
 timestamp key found by discovery needs only two values per batch: batches are
 runs of consecutive keys in sort order, so ``k BETWEEN first AND last``
-selects exactly one batch, and such reads have no key limit. Other reads with
-more key tuples than ``max_driver_keys`` are refused with a pointer to the
+selects exactly one batch. Text and composite keys beyond ``max_driver_keys``
+are put in order by the database itself, whose order of text may be any, and
+read in ranges that start at every ``set_size``-th key. Only longer lists of
+keys that the caller gives are refused, with a pointer to the
 connection-factory path, where keys stay distributed.
 
 Catalyst still prunes columns and pushes later simple filters into each
@@ -33,7 +35,7 @@ from pyspark.sql.types import (
 from ..plans.batching import assign_batches
 from ..plans.spec import ReadSpec
 from ..plans.sql import discovery_sql, key_probe_sql
-from .connections import JdbcSettings
+from .connections import MARK, JdbcSettings
 
 MAX_DRIVER_KEYS = 100_000
 
@@ -113,6 +115,27 @@ def _range_predicates(batches, name: str, ref: str, dialect) -> tuple[list[str],
     return preds, labels
 
 
+def _ordered_ranges(spark: SparkSession, settings: JdbcSettings, spec: ReadSpec, refs: list[str]) -> list[str]:
+    """One predicate for each run of ``set_size`` keys in the database's own order, NULL first.
+
+    Keys that the database holds to be equal are one key here.
+    """
+    dialect = settings.sql_dialect()
+    names = [dialect.quote(n) for n in spec.names]
+    order = [term for n in names for term in (f"CASE WHEN {n} IS NULL THEN 0 ELSE 1 END", n)]
+    distinct = discovery_sql(spec.with_(prefix_sql=None), dialect.quote)
+    keys = query_frame(spark, settings, dialect.in_order(f"SELECT * FROM ({distinct}) fr_keys", order), spec.prefix_sql)
+    # One statement gives one partition, in which rows are numbered as they come.
+    numbered = keys.toDF(*spec.names).select(F.struct(*spec.names).alias("first"), F.monotonically_increasing_id().alias("place"))
+    starts = [tuple(r["first"]) for r in numbered.where(F.col("place") % spec.set_size == 0).orderBy("place").collect()]
+    preds = []
+    for i in range(len(starts)):
+        ends = [dialect.from_key(refs, starts[i], MARK)] if i else []
+        ends += [dialect.before_key(refs, starts[i + 1], MARK)] if i + 1 < len(starts) else []
+        preds.append(" AND ".join(f"({dialect.written(sql, values, MARK)})" for sql, values in ends) or "1 = 1")
+    return preds
+
+
 def _key_groups(batches, names, max_keys, count_column=None) -> list[tuple[int, list[tuple], int, int]]:
     """(batch_id, key tuples, rows of the largest key, rows) per batch, collected to render literal predicates."""
     if batches.n_keys > max_keys:
@@ -152,7 +175,7 @@ def read_partitioned(
     ``min_share`` of all rows as ``m`` partitions. ``num_tasks`` coalesces
     the partitions after the batch label is taken, which caps the number of
     concurrent connections to the database. ``range_predicates`` asks for
-    ``BETWEEN`` predicates even below ``max_driver_keys``.
+    ranges of keys even below ``max_driver_keys``.
     """
     dialect = settings.sql_dialect()
     quote = dialect.quote
@@ -172,13 +195,7 @@ def read_partitioned(
     carry = [count_column] if count_column else []
     batches = assign_batches(found, names, spec.set_size, carry=carry)
     key_refs = [quote(h) for h in hidden]
-    ranged = (
-        key_frame is None
-        and hot_split is None
-        and len(names) == 1
-        and isinstance(found.schema[names[0]].dataType, _RANGE_TYPES)
-        and (range_predicates or batches.n_keys > max_driver_keys)
-    )
+    ranged = key_frame is None and hot_split is None and (range_predicates or batches.n_keys > max_driver_keys)
     groups = [] if ranged else _key_groups(batches, names, max_driver_keys, count_column)
 
     props = settings.properties()
@@ -205,7 +222,11 @@ def read_partitioned(
     preds: list[str] = []
     labels: list[int] = []
     if ranged:
-        preds, labels = _range_predicates(batches, names[0], key_refs[0], dialect)
+        if len(names) == 1 and isinstance(found.schema[names[0]].dataType, _RANGE_TYPES):
+            preds, labels = _range_predicates(batches, names[0], key_refs[0], dialect)
+        else:
+            preds = _ordered_ranges(spark, settings, spec, key_refs)
+            labels = list(range(len(preds)))
         if split is not None:
             ref, parts = quote("fr_split"), split[1]
             preds = [

@@ -77,3 +77,32 @@ def test_derby_compares_text_length_in_utf16_units():
     from fanread.sources.dialects import DerbyDialect
 
     assert DerbyDialect().equals_literal("k", "a🙂").endswith("LENGTH(k) = 3")
+
+
+@pytest.mark.parametrize(
+    "url, name, literals",
+    [
+        ("jdbc:mysql://h/db", "`a\"]``b`", ["TRUE", "0.1e0", "'it''s \\\\ ü'", "X'00FF'", "DATE '2024-02-29'", "TIMESTAMP '2024-01-01 00:00:00.000005'"]),
+        ("jdbc:postgresql://h/db", '"a""]`b"', ["TRUE", "0.1", "'it''s \\ ü'", "'\\x00FF'::bytea", "DATE '2024-02-29'", "TIMESTAMPTZ '2024-01-01 00:00:00.000005+00'"]),
+        ("jdbc:sqlserver://h;databaseName=db", "[a\"]]`b]", ["1", "0.1e0", "N'it''s \\ ü'", "0x00FF", "CAST('2024-02-29' AS DATE)", "CAST('2024-01-01 00:00:00.000005' AS DATETIME2(6))"]),
+        ("jdbc:oracle:thin:@h:1521/db", '"a""]`b"', ["1", "0.1d", "'it''s \\ ü'", "HEXTORAW('00FF')", "DATE '2024-02-29'", "TIMESTAMP '2024-01-01 00:00:00.000005 +00:00'"]),
+    ],
+)
+def test_names_and_literals_of_servers(url, name, literals):
+    instant = dt.datetime(2024, 1, 1, 1, 0, 0, 5, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    d = dialect_for_url(url)
+    assert d.quote('a"]`b') == name
+    assert [d.literal(v) for v in (True, 0.1, "it's \\ ü", b"\x00\xff", dt.date(2024, 2, 29), instant)] == literals
+
+
+def test_an_unknown_url_asks_for_a_dialect():
+    from fanread import JdbcSettings
+
+    with pytest.raises(ValueError, match="give one in JdbcSettings"):
+        JdbcSettings("jdbc:h2:mem:x").sql_dialect()
+    assert JdbcSettings("jdbc:h2:mem:x", dialect=Dialect()).sql_dialect().literal(1.5) == "1.5"
+
+
+def test_marks_become_literals():
+    d = dialect_for_url("jdbc:derby:memory:x")
+    assert d.written("a > ? OR (a = ? AND b < ?)", ["x", "x", 2], "?") == "a > 'x' OR (a = 'x' AND b < 2)"

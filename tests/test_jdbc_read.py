@@ -118,10 +118,31 @@ def test_orders_by_priority_from_derby(spark):
     got = df.groupBy("o_orderpriority").agg(F.count("*").alias("n"), money.alias("rev"))
     want = orders.groupBy("o_orderpriority").agg(F.count("*").alias("n"), money.alias("rev"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    # composite keys have no range form: above the literal limit the read is refused
-    spec = jdbc_reader.ReadSpec.of("orders", ['"o_orderkey"', '"o_orderpriority"'], key_names=["k", "p"])
-    with pytest.raises(ValueError, match="max_driver_keys"):
-        jdbc_reader.read_partitioned(spark, settings, spec, max_driver_keys=100)
+    # far more composite keys than the literal limit: the read switches to ranges
+    spec = jdbc_reader.ReadSpec.of("orders", ['"o_orderpriority"', '"o_orderkey"'], set_size=500, key_names=["p", "k"])
+    ranges = jdbc_reader.read_partitioned(spark, settings, spec, max_driver_keys=100)
+    assert ranges.rdd.getNumPartitions() == -(-orders.count() // 500)
+    assert ranges.exceptAll(df.drop("b")).count() == 0 and ranges.count() == orders.count()
+
+
+@pytest.mark.parametrize("keys", [["k"], ["k", "n"], ["n", "k"]])
+def test_text_keys_in_ranges_follow_the_order_of_the_database(spark, keys):
+    # Made-up keys: padding, quotes, characters that sort differently by code unit and by code point, and NULL.
+    texts = ["a", "a ", "a\t", "A", "it's", "", "\uff01", "\U0001f642", "\U0001f642a", "none", "\ue000", "z"]
+    rows = [(i, texts[i % 12], (None, 1, 2)[i % 5 % 3]) for i in range(240)]
+    name = "tx" + uuid.uuid4().hex[:8]
+    spark.createDataFrame(rows, "id INT, k STRING, n INT").write.option("createTableColumnTypes", "k VARCHAR(10)").jdbc(
+        f"jdbc:derby:memory:{name};create=true", "texts", properties={"driver": DRIVER}
+    )
+    settings = JdbcSettings(url=f"jdbc:derby:memory:{name}", driver=DRIVER)
+    options = {"key_names": keys, "set_size": 2, "batch_column": "b", "range_predicates": True}
+    exprs = {"k": "NULLIF(\"k\", 'none')", "n": '"n"'}
+    got = read_partitioned(spark, settings, "texts", [exprs[k] for k in keys], **options).collect()
+    assert sorted(r.id for r in got) == list(range(240))
+    batches = {}
+    for r in got:
+        batches.setdefault(tuple(r.k.rstrip(" ") if k == "k" else r.n for k in keys), set()).add(r.b)
+    assert all(len(b) == 1 for b in batches.values()) and len(set().union(*batches.values())) > 4
 
 
 def test_task_cap_keeps_batch_labels(spark, derby):
