@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.read import read_query
@@ -38,11 +38,13 @@ class ChangeLog:
 
 
 def committed_changes(
-    spark: SparkSession, connection, log: ChangeLog, since: dt.datetime | None, until: dt.datetime, tasks: int = 8
+    spark: SparkSession, connection, log: ChangeLog, since: dt.datetime | None, until: dt.datetime | None, tasks: int = 8
 ) -> DataFrame:
-    """Changes committed from ``since`` (None: from the start) to just before ``until``, read by ``tasks`` tasks."""
+    """Changes committed from ``since`` (None: from the start) to just before ``until`` (None: all), read by ``tasks`` tasks."""
     dialect = connection.sql_dialect()
-    where = f"{log.committed} < {dialect.literal(until)}"
+    where = f"{log.committed} IS NOT NULL"
+    if until is not None:
+        where += f" AND {log.committed} < {dialect.literal(until)}"
     if since is not None:
         where += f" AND {log.committed} >= {dialect.literal(since)}"
     columns = ", ".join([log.key, log.committed, log.number, log.operation, *log.values])
@@ -61,6 +63,25 @@ def last_changes(changes: DataFrame, log: ChangeLog) -> DataFrame:
     return last.select(log.key, gone.alias("gone"), *[F.col(f"last.{v}").alias(v) for v in log.values])
 
 
+def version_history(changes: DataFrame, log: ChangeLog) -> DataFrame:
+    """Every entry as it stood at any moment: one row for each longest span in which its values stayed the same.
+
+    ``valid_from`` is the commit time that began the span and ``valid_to`` the
+    one that ended it, NULL for the present state. An entry has no row for the
+    time before it was first written or while it was deleted. The order of
+    ``changes`` plays no part.
+    """
+    order = [log.number, log.operation, *log.values]
+    at_once = changes.where(F.col(log.committed).isNotNull()).groupBy(log.key, log.committed).agg(F.max(F.struct(*order)).alias("last"))
+    gone = F.coalesce(F.col(f"last.{log.operation}") == log.deletion, F.lit(False))
+    states = at_once.select(log.key, log.committed, F.when(~gone, F.struct(*[f"last.{v}" for v in log.values])).alias("state"))
+    in_time = Window.partitionBy(log.key).orderBy(log.committed)
+    # Before its first change an entry is in the same state as after a deletion: it does not exist.
+    turns = states.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+    spans = turns.withColumn("valid_to", F.lead(log.committed).over(in_time)).where("state IS NOT NULL")
+    return spans.select(log.key, F.col(log.committed).alias("valid_from"), "valid_to", *[F.col(f"state.{v}").alias(v) for v in log.values])
+
+
 def refreshed(copy: DataFrame, changes: DataFrame, log: ChangeLog) -> DataFrame:
     """``copy`` (key and values) after ``changes``, all of which were committed later than those it holds."""
     last = last_changes(changes, log).select(F.col(log.key).alias("fr_key"), "gone", F.struct(*log.values).alias("fr_new"))

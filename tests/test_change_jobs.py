@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import duckdb
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from fanread import duckdb_file
 from fanread.functions.hierarchy import roll_up
 from fanread.jobs.audit import Reference, audit_references
-from fanread.jobs.changes import ChangeLog, sync_copy, write_copy
+from fanread.jobs.changes import ChangeLog, sync_copy, version_history, write_copy
 from fanread.jobs.ledger import latest_versions
+from fanread.jobs.refresh import HashedTable, refresh_copy, write_hashed_copy
 from fanread.jobs.resumable import extract_resumably
 from fanread.sources.connections import ConnectionFactory
 
@@ -120,3 +122,48 @@ def test_audit_counts_rows_without_a_target(spark):
     }
     references = [Reference("a", "k", "b", "id"), Reference("empty", "k", "b", "id"), Reference("n", "up", "n", "id")]
     assert sorted(map(tuple, audit_references(tables, references).collect())) == [("a.k", 5, 1, 3, 2), ("empty.k", 0, 0, 0, 0), ("n.up", 3, 1, 1, 1)]
+
+
+def test_history_has_a_row_for_each_unbroken_span(spark):
+    columns = "id int, committed_at timestamp, change_no int, op string, v string, w int"
+    changes = [
+        (1, DAY[0], 1, "insert", "a", None), (1, DAY[1], 2, "update", "a", None), (1, DAY[2], 3, "delete", "a", None),
+        (1, DAY[3], 4, "delete", None, None), (1, DAY[4], 6, "update", "a", None), (1, DAY[4], 5, "update", "b", None),
+        (2, DAY[1], 7, "delete", None, None), (2, None, 8, "insert", "never", None),
+        (3, DAY[5], 2, None, None, None), (3, DAY[1], 9, "Delete", "x ", 1), (3, DAY[1], 9, "Delete", "x ", 1), (3, DAY[2], 10, "update", "x", 1),
+    ]
+    log = ChangeLog("log", "id", ["v", "w"])
+    day = {d.replace(tzinfo=None): i for i, d in enumerate(DAY)} | {None: None}
+    for rows in (changes, changes[::-1]):
+        history = version_history(spark.createDataFrame(rows, columns), log)
+        got = {(r["id"], day[r["valid_from"]], day[r["valid_to"]], r["v"], r["w"]) for r in history.collect()}
+        assert got == {(1, 0, 2, "a", None), (1, 4, None, "a", None), (3, 1, 2, "x ", 1), (3, 2, 5, "x", 1), (3, 5, None, None, None)}
+        assert history.count() == 5
+    assert version_history(spark.createDataFrame([], columns), log).count() == 0
+
+
+def test_refresh_fetches_only_keys_whose_rows_differ(spark, tmp_path):
+    path = str(tmp_path / "t.duckdb")
+    columns = ["id", "k", "d", "v"]
+    table = HashedTable("t", ["k", "d"], columns, "hash(id, k, d, v)", "id", tasks=3)
+    old, new, newest = (str(tmp_path / name) for name in ("old", "new", "newest"))
+    with duckdb.connect(path) as con:
+        con.execute("CREATE TABLE t (id INT, k VARCHAR, d INT, v VARCHAR)")
+        con.execute("INSERT INTO t SELECT i, CASE WHEN i % 4 > 0 THEN chr(CAST(96 + i % 4 AS INT)) END, nullif(i % 3, 2), 'v' FROM range(60) r(i), range(2)")
+    assert write_hashed_copy(spark, duckdb_file(path), table, old).count() == 120
+    # The reader may still hold the first file open.
+    path = shutil.copy(path, str(tmp_path / "later.duckdb"))
+    with duckdb.connect(path) as con:
+        con.execute("UPDATE t SET v = NULL WHERE id = 0")
+        con.execute("DELETE FROM t WHERE k = 'a' AND d = 1")
+        con.execute("INSERT INTO t VALUES (99, 'a ', 0, 'v')")
+        con.execute("DELETE FROM t WHERE id = 3 AND rowid = (SELECT max(rowid) FROM t WHERE id = 3)")
+        want = sorted(map(repr, con.execute("SELECT * FROM t").fetchall()))
+        counts = {(k, d): n for k, d, n in con.execute("SELECT k, d, count(*) FROM t GROUP BY 1, 2").fetchall()}
+    report = refresh_copy(spark, duckdb_file(path), table, old, new, set_size=2)
+    status = {(r["k"], r["d"]): (r["n_rows"], r["status"]) for r in report.collect()}
+    odd = {(None, 0): "changed", ("a", 1): "gone", ("a ", 0): "new", ("c", 0): "changed"}
+    assert status == {key: (counts.get(key, 0), odd.get(key, "kept")) for key in counts.keys() | odd.keys()}
+    assert sorted(repr(tuple(r)) for r in spark.read.parquet(f"{new}/rows").select(*columns).collect()) == want
+    again = refresh_copy(spark, duckdb_file(path), table, new, newest)
+    assert {r["status"] for r in again.collect()} == {"kept"} and spark.read.parquet(f"{newest}/rows").count() == len(want)
