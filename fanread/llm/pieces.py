@@ -75,15 +75,24 @@ def encode_words(found: DataFrame, pieces: DataFrame, longest: int) -> DataFrame
     # The piece table has a fixed size, that of the model.
     lattice = parts.join(F.broadcast(pieces), "piece").groupBy("word").agg(F.collect_list(F.struct("cost", "start", "end", "id")).alias("edges"))
 
-    def joins_two(edge: Column, cuts: Column) -> Column:
-        inside = F.filter(cuts, lambda c: (c >= edge["start"]) & (c <= edge["end"]))
-        return let(inside, lambda i: (F.size(i) == 3) & (i[0] == edge["start"]) & (F.get(i, F.lit(2)) == edge["end"]))
+    # The word is cut at every character first. For each cut, ``after`` holds the place of the next one; it is 0 elsewhere.
+    def joins_two(edge: Column, after: Column) -> Column:
+        middle = F.get(after, edge["start"])
+        return (middle > 0) & (F.get(after, middle) == edge["end"])
 
-    def merge(cuts: Column, _: Column) -> Column:
-        best = F.array_min(F.filter("edges", lambda e: joins_two(e, cuts)))
-        return let(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= b["start"]) | (c >= b["end"]))))
+    def merge(after: Column, _: Column) -> Column:
+        best = F.array_min(F.filter("edges", lambda e: joins_two(e, after)))
 
-    cuts = F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size), merge)
+        def without_middle(b: Column) -> Column:
+            inside = lambda i: (i > b["start"]) & (i < b["end"])
+            return F.transform(after, lambda a, i: F.when(i == b["start"], b["end"]).when(inside(i), 0).otherwise(a))
+
+        return let(best, lambda b: F.when(b.isNull(), after).otherwise(without_middle(b)))
+
+    places = F.sequence(F.lit(0), size)
+    at_first = F.transform(places, lambda i: F.when(i < size, i + 1).otherwise(0))
+    after = F.aggregate(F.sequence(F.lit(1), size), at_first, merge)
+    cuts = let(after, lambda a: F.filter(places, lambda i: (i == size) | (F.get(a, i) > 0)))
     # Little data but much work: as many tasks as there are cores.
     lattice = lattice.repartition(found.sparkSession.sparkContext.defaultParallelism)
     folded = lattice.select("word", "edges", cuts.alias("cuts"))

@@ -4,7 +4,7 @@ Words get the log-odds of appearing in toxic rather than clean labelled
 documents, with a Dirichlet prior that keeps rare words near zero. A document
 is a sequence of scores: positive for telling words, slightly negative for all
 others. The Ruzzo-Tompa scan finds every maximal-scoring passage in linear
-time, and extreme-value statistics (Karlin-Altschul) turn the best one into a
+time, and extreme-value statistics (Karlin-Altschul) give each of them a
 p-value that allows for the document's length.
 """
 
@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanread.llm.tables import materialize, table
@@ -32,6 +32,8 @@ GAP = -0.05
 #: A telling word is in at least this share of the toxic documents. Their number
 #: is therefore at most the mean count of words in a document times 1 / MIN_SHARE.
 MIN_SHARE = 0.001
+#: Passages are reported if a clean document of the same length has one as telling with at most this probability.
+SIGNIFICANT = 0.05
 #: The word scores are fitted on about this many labelled documents at most.
 FIT_ROWS = 200_000
 
@@ -70,24 +72,27 @@ def segments(events: list[tuple[int, float]], gap: float = GAP) -> list[tuple[in
     ``events`` are the positions with a positive score; every position between
     them scores ``gap``. This is the Ruzzo-Tompa scan: each candidate keeps the
     running total before and after it, and is merged with the nearest earlier
-    one that starts lower, as long as that ends lower too.
+    one that starts lower, as long as that ends lower too. Candidates also keep
+    the place of the one that starts lower than they do, so that the search
+    passes over the others at once and the whole scan takes linear time.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for position, score in events:
         total += gap * (position - before - 1)
         before = position
         first, left, total = position, total, total + score
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
-                found.append((first, position, left, total))
+                found.append((first, position, left, total, j))
                 break
-            first, left = found[j][0], found[j][2]
+            first, _, left, _, lower = found[j]
             del found[j:]
-    return [(first, last, right - left) for first, last, left, right in found]
+            j = lower
+    return [(first, last, right - left) for first, last, left, right, _ in found]
 
 
 def scan(weights: dict[str, float]):
@@ -139,7 +144,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_
     null labels and labels of unknown documents are ignored, and a document
     with several labels counts as toxic if any says so. Returns one row per
     document: doc_id, n_words, score, passages (start and end in characters,
-    and score). Null and empty texts have no passage and get the lowest score;
+    score and p_value, for all significant ones). Null and empty texts have no passage and get the lowest score;
     without labels of both classes all scores are the share of toxic labels.
     """
     spark = documents.sparkSession
@@ -176,12 +181,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_
     least = min((r["weight"] for r in telling), default=0.0)
     above = scanned.where("label = 0").where(F.col("best") >= least).count() if telling else 0
     factor = min(1.0, (above + 1) / ((clean_words + 1) * math.exp(-rate * least)))
-    expected = factor * F.col("n_words") * F.exp(-rate * F.col("best"))
-    chance = F.greatest(-F.expm1(-expected), F.lit(1e-12))
+
+    def p_value(best: Column) -> Column:
+        return F.greatest(-F.expm1(-factor * F.col("n_words") * F.exp(-rate * best)), F.lit(1e-12))
+
+    chance = p_value(F.col("best"))
     # The largest Bayes factor that a p-value below 1/e can stand for.
     evidence = F.when((F.col("best") > 0) & (chance < math.exp(-1)), -1 / (math.e * chance * F.log(chance))).otherwise(1.0)
     score = prior * evidence / (prior * evidence + (1 - prior)) if prior < 1 else F.lit(1.0)
-    return scanned.select("doc_id", "n_words", score.alias("score"), "passages")
+    rated = F.transform("passages", lambda p: p.withField("p_value", p_value(p["score"])))
+    return scanned.select("doc_id", "n_words", score.alias("score"), F.filter(rated, lambda p: p["p_value"] <= SIGNIFICANT).alias("passages"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

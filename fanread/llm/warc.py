@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,16 @@ from pyspark.sql import types as T
 
 from fanread.llm.tables import table
 
+#: What follows a tag's name: quotes matter only after an equals sign, and there hide the tag's end.
+REST = r"""(?=[\s/>]|\Z)(?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+(?:>|\Z)"""
 #: Comments, elements without visible text, and tags; what is never closed reaches to the end.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.I)
-LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript){REST}.*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*){REST}|<[!?][^>]*(?:>|\Z)",
+    re.S | re.I,
+)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
+TITLE_END = re.compile(r"</title|\Z", re.I)
 #: Tags that do not end a line of text.
 INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 
@@ -48,7 +55,7 @@ DERIVED = (
 
 def visible_text(html: str) -> str:
     """The text of a page, one line for each block, without repeated blanks."""
-    plain = MARKUP.sub(lambda m: "" if m[2] and m[2].lower() in INLINE else "\n", html)
+    plain = MARKUP.sub(lambda m: "" if m[3] and m[3].lower() in INLINE else "\n", html)
     lines = (" ".join(line.split()) for line in unescape(plain).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -60,9 +67,17 @@ def one_line(value: str) -> str:
 def described(html: str, headers: list[tuple[str, str]]) -> str:
     """Fields of the metadata record: the response's headers, its title and its links."""
     fields = [(f"header-{name}", one_line(value or "")) for name, value in headers]
-    if title := TITLE.search(html):
-        fields.append(("title", one_line(title[1])))
-    fields += [("outlink", one_line(a or b or c)) for a, b, c in LINK.findall(html)]
+    title, links = None, []
+    for tag in MARKUP.finditer(html):
+        name = "" if tag[2] else (tag[3] or "").lower()
+        if name == "title" and title is None:
+            title = html[tag.end() : TITLE_END.search(html, tag.end()).start()]
+        elif name == "a":
+            # Of several attributes with one name, the first counts.
+            found = (a or b or c for key, a, b, c in ATTRIBUTE.findall(html, tag.end(3), tag.end()) if key.lower() == "href")
+            links += [("outlink", one_line(link)) for link in islice(found, 1)]
+    fields += [("title", one_line(title))] if title is not None else []
+    fields += links
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
@@ -79,7 +94,7 @@ def deriver(created: str):
 
     def records(uri: str, payload: str, response: str | None, date: str | None, headers: list) -> Iterator[tuple]:
         source = digest(payload.encode("utf-8", "replace"))
-        response = response or urn("response", uri, source)
+        response = response or urn("response", uri, source, date or "")
         for kind, mime, content in (
             ("metadata", "application/warc-fields", described(payload, headers)),
             ("conversion", "text/plain; charset=utf-8", visible_text(payload)),
@@ -105,8 +120,8 @@ def derive_records(responses: DataFrame, created: datetime | None = None) -> Dat
 
     ``responses`` has ``target_uri`` and ``payload`` (the page's HTML) and may
     have ``response_id``, ``response_date`` (ISO 8601) and ``response_headers``
-    (a map). A response without an id gets one derived from its URI and
-    payload, so repeated rows get equal ids. Null URIs and payloads count as
+    (a map). A response without an id gets one derived from its URI,
+    payload and date, so only repeated rows get equal ids. Null URIs and payloads count as
     empty. Returns ``row``, a struct of all other columns whatever their names,
     and the fields of DERIVED; ``created`` dates the new records (default: now).
     """
@@ -142,5 +157,10 @@ def serialised() -> Column:
 
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Metadata and conversion records of every crawled page."""
-    pages = table(spark, sf_dir, "pages").select("page_id", F.col("url").alias("target_uri"), F.col("html").alias("payload"))
+    # Pages have no capture date, so their ids tell captures apart.
+    name = F.md5(F.concat(F.lit("page "), F.col("page_id").cast("string")).cast("binary"))
+    response_id = F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    pages = table(spark, sf_dir, "pages").select(
+        "page_id", F.col("url").alias("target_uri"), F.col("html").alias("payload"), response_id.alias("response_id")
+    )
     return derive_records(pages).select("row.page_id", *DERIVED.names)

@@ -5,6 +5,7 @@ import gzip
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -89,6 +90,26 @@ def test_warc_records(spark):
     assert got[2, "conversion"]["content"] == ""
 
 
+def test_links_and_text_of_odd_markup():
+    # Made-up markup with the oddities that crawled pages have.
+    links = lambda html: re.findall("outlink: (.*)\r\n", warc.described(html, []))
+    assert links('<a data-href="/x" href="/real">') == ["/real"]
+    assert links("<!-- <a href=/gone> --><a href=/a href=/b><A\nHREF = '/c d'><abbr href=/no><script><a href=/js></script>") == ["/a", "/c d"]
+    assert links('<a title="a > b" href="/q">') == ["/q"] and warc.visible_text('<a title="a > b" href="/q">go</a> on') == "go on"
+    assert warc.visible_text("<p don't>it's</p> 1 < 2<script-x>shown</script-x>") == "it's\n1 < 2\nshown"
+    assert warc.described("<!--<title>no</title>--><title>a <b> c</TITLE>", []) == "title: a <b> c\r\n"
+    start = time.monotonic()
+    for part in ("<a ", "<a href='", '<a b="', "<script>", "<!--", "<a =", "<title>"):
+        assert isinstance(warc.visible_text(part * 100_000) + warc.described(part * 100_000, []), str)
+    assert time.monotonic() - start < 20
+
+
+def test_captures_have_their_own_record_ids(spark):
+    rows = [("http://a.example/", "<p>x", day) for day in ("2026-01-01", "2026-01-02", None)]
+    records = warc.derive_records(spark.createDataFrame(rows, "target_uri string, payload string, response_date string"))
+    assert records.select("record_id").distinct().count() == 6
+
+
 def test_written_records_keep_the_source_digest(spark):
     pages = spark.createDataFrame([("http://a.example/", "<p>text</p>")], "target_uri string, payload string")
     records = warc.derive_records(pages).select("source_digest", warc.serialised().alias("record")).collect()
@@ -242,6 +263,29 @@ def test_segments_are_maximal():
         best = max((sum(score[i:j]) for i in range(40) for j in range(i + 1, 41)), default=0) if events else 0
         assert max((s for *_, s in found), default=0) == pytest.approx(best)
         assert all(a[1] < b[0] for a, b in zip(found, found[1:]))
+        # By definition: take the best segment, then do the same to its left and to its right.
+        def split(i, j):
+            options = [(round(sum(score[a:b]), 9), a - b, a, b) for a in range(i, j) for b in range(a + 1, j + 1)]
+            value, _, a, b = max(options, default=(0, 0, 0, 0))
+            return [*split(i, a), (a, b - 1), *split(b, j)] if value > 0 else []
+
+        assert [(a, b) for a, b, _ in found] == split(0, 40)
+
+
+def test_many_telling_words_take_linear_time():
+    start = time.monotonic()
+    found = toxicity.segments([(10 * i, 0.3) for i in range(500_000)], -0.05)
+    assert len(found) == 500_000 and time.monotonic() - start < 20
+
+
+def test_only_significant_passages_are_reported(spark):
+    rng = random.Random(12)
+    # Invented insults, made up for the test; one of them is in many clean texts too.
+    rows = [(i, prose(rng, 60) + (" grubface snotlump grubface " if i % 5 == 0 else " ") + prose(rng, 60) + (" dolt" if i % 5 == 0 or i % 10 == 1 else "")) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    for r in toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect():
+        assert all(p["p_value"] <= toxicity.SIGNIFICANT for p in r["passages"])
+        assert bool(r["passages"]) == (r["doc_id"] % 5 == 0)
 
 
 @needs_tokenizers
@@ -256,6 +300,15 @@ def test_sentence_pieces(spark, documents, texts):
         assert r["token_ids"] == loaded.encode(text) and r["text"] == text
 
 
+@needs_tokenizers
+def test_a_very_long_word_is_encoded_by_its_lattice(spark):
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    rng = random.Random(13)
+    word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=5000))
+    docs = spark.createDataFrame([(1, word)], "doc_id long, text string")
+    assert pieces.encode(docs, path).first()["token_ids"] == pieces.load(path).encode(word)
+
+
 def test_shared_lines_go_from_the_later_document(spark):
     rng = random.Random(10)
     own = [[prose(rng, 12) for _ in range(4)] for _ in range(4)]
