@@ -4,13 +4,14 @@ import random
 import sqlite3
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from fanread import (
     count_keys, discover_keys, duckdb_file, read_balanced_ranges, read_equal_ranges, read_keys, read_partitioned, read_shards,
 )
-from fanread.sources.connections import ConnectionFactory
+from fanread.sources.connections import ConnectionFactory, DuckDBFile
 from fanread.sources.dialects import Dialect, SQLiteDialect
 
 from .fixtures import duckdb_database
@@ -86,8 +87,6 @@ def test_many_composite_keys_in_one_statement(spark, tmp_path):
 
 
 def test_statements_have_about_the_same_size(spark, tmp_path):
-    import duckdb
-
     path = str(tmp_path / "hot.duckdb")
     with duckdb.connect(path) as con:
         con.execute("CREATE TABLE t AS SELECT i AS id, CASE WHEN i < 5000 THEN 0 WHEN i < 9000 THEN 1 + i % 10 ELSE 100 + i % 250 END AS k FROM range(10000) r(i)")
@@ -99,6 +98,18 @@ def test_statements_have_about_the_same_size(spark, tmp_path):
         read_partitioned(spark, duckdb_file(path), "t", "k", select="DISTINCT id", split_rows=("id", 500))
 
 
+def test_database_buffers_are_bounded(tmp_path):
+    paths = [str(tmp_path / name) for name in ("a.duckdb", "b.duckdb")]
+    for path in paths:
+        duckdb.connect(path).close()
+    limit = lambda conn: conn.execute("SELECT current_setting('memory_limit')").fetchone()[0]
+    first, second = duckdb_file(paths[0]).connect(), duckdb_file(paths[1], memory="100MB").connect()
+    assert limit(first) == "366.2 MiB" and limit(second) == "95.3 MiB"
+    assert [path for path, *_ in DuckDBFile._instances] == paths[1:]
+    # The first one can be opened again while it is still in use.
+    assert limit(duckdb_file(paths[0]).connect()) == limit(first)
+
+
 def test_key_ranges_match_the_order_of_the_keys():
     rng = random.Random(51)
     conn = sqlite3.connect(":memory:")
