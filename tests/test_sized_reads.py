@@ -110,6 +110,13 @@ def test_database_buffers_are_bounded(tmp_path):
     assert limit(duckdb_file(paths[0]).connect()) == limit(first)
 
 
+def test_composite_keys_are_found_by_their_first_column():
+    sql, values = Dialect().bound_predicate(["a", "b"], [(a, i) for a in ("x", None) for i in range(500)])
+    assert sql.startswith("(a IN (?) OR a IS NULL) AND ") and len(values) == sql.count("?") == 1002
+    assert Dialect().from_key(["a", "b"], [1, 2])[0].startswith("(a >= ? AND ")
+    assert Dialect().before_key(["a", "b"], [1, 2])[0].startswith("((a IS NULL OR a <= ?) AND ")
+
+
 def test_key_ranges_match_the_order_of_the_keys():
     rng = random.Random(51)
     conn = sqlite3.connect(":memory:")
