@@ -117,6 +117,15 @@ def test_composite_keys_are_found_by_their_first_column():
     assert Dialect().before_key(["a", "b"], [1, 2])[0].startswith("((a IS NULL OR a <= ?) AND ")
 
 
+def test_the_number_of_statements_does_not_grow_with_the_rows(spark, tmp_path):
+    path = str(tmp_path / "large.duckdb")
+    with duckdb.connect(path) as con:
+        con.execute("CREATE TABLE t AS SELECT i AS id, i % 2 AS k FROM range(20000) r(i)")
+    df = read_partitioned(spark, duckdb_file(path), "t", "k", split_rows=("id", 10))
+    assert df.rdd.getNumPartitions() <= 8 * spark.sparkContext.defaultParallelism
+    assert df.count() == df.select("id").distinct().count() == 20_000
+
+
 def test_key_ranges_match_the_order_of_the_keys():
     rng = random.Random(51)
     conn = sqlite3.connect(":memory:")
