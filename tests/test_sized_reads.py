@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from fanread import (
     count_keys, discover_keys, duckdb_file, read_balanced_ranges, read_equal_ranges, read_keys, read_partitioned, read_shards,
 )
+from fanread.plans.spec import ReadSpec
+from fanread.sources import equality
 from fanread.sources.connections import ConnectionFactory, DuckDBFile
+from fanread.sources.dbapi_reader import fetch_batches
 from fanread.sources.dialects import Dialect, SQLiteDialect
 
 from .fixtures import duckdb_database
@@ -57,6 +60,20 @@ def test_no_spelling_is_lost_or_read_twice(spark, loose, options):
     assert len(labels) == 6 and all(len(b) == 1 for b in labels.values()) and len(set.union(*labels.values())) == 6
 
 
+def test_few_alike_keys_are_merged_by_several_statements(spark, loose, monkeypatch):
+    asked = []
+
+    def fetch(batches, *args, **options):
+        asked.append(batches.n_batches)
+        return fetch_batches(batches, *args, **options)
+
+    monkeypatch.setattr(equality, "fetch_batches", fetch)
+    keys = spark.createDataFrame([("ab",), ("AB",), ("b",), ("B ",), ("a b",)], "k STRING")
+    merged = equality.merge_equal_keys(keys, loose, ReadSpec.of("t", "k"))
+    assert sorted(r["k"].rstrip(" ").lower() for r in merged.collect()) == ["a b", "ab", "b"]
+    assert asked[0] > 1
+
+
 def test_keys_are_merged_by_the_database(spark, loose, db):
     assert discover_keys(spark, loose, "t", "k", split=("id", 5)).count() == 6
     counts = count_keys(spark, loose, "t", "k", split=("id", 5)).collect()
